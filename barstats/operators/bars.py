@@ -38,7 +38,16 @@ def second_bars(landed: DataFrame) -> DataFrame:
     equals NULL.  Different prints of one second all stay and share a key.  Casting to
     ``decimal(18,8)`` rounds half away from zero and fails the job on overflow (ANSI).
     """
-    prints = landed.select(*PRINT_COLUMNS).distinct()
+    return second_bars_from_prints(distinct_prints(landed))
+
+
+def distinct_prints(landed: DataFrame) -> DataFrame:
+    """Landed rows reduced to distinct prints, compared as landed numbers (NULL equals NULL)."""
+    return landed.select(*PRINT_COLUMNS).distinct()
+
+
+def second_bars_from_prints(prints: DataFrame) -> DataFrame:
+    """Key each distinct print and cast its prices and volume to the second-bar types."""
     return prints.select(
         second_key(F.col("symbol"), F.col("open_time")).alias("key"),
         F.col("symbol"),

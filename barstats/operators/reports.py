@@ -67,17 +67,25 @@ def strategy_answers(summary: DataFrame, keys: Sequence[str] = ("symbol",)) -> D
         .select(*keys, *ANSWER_COLUMNS)
 
 
-def lowest_loss_hour_by_metric(summary: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The winning hour per series under each of the three loss readings."""
+def best_by_loss_metric(summary: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The winning hour per series under each loss reading, with its trading span."""
     readings = F.explode(F.array(*[
         F.struct(F.lit(name).alias("loss_metric"), F.col(name).alias("headline_metric"),
                  F.lit(higher).alias("higher_is_better"))
         for name, higher in LOSS_METRICS.items()
     ]))
-    candidates = summary.select(*keys, "hour_of_day", "trading_days", readings.alias("r")) \
+    candidates = summary.select(*keys, "hour_of_day", "trading_days", "first_trade_date", "last_trade_date",
+                                readings.alias("r")) \
         .select("*", "r.loss_metric", "r.headline_metric", "r.higher_is_better").drop("r")
     best = pick_best(candidates, [*keys, "loss_metric"], F.col("headline_metric"), F.col("higher_is_better"))
-    return best.select(*keys, "loss_metric", "hour_of_day", "headline_metric", "trading_days")
+    return best.select(*keys, "loss_metric", "hour_of_day", "headline_metric", "trading_days",
+                       "first_trade_date", "last_trade_date")
+
+
+def lowest_loss_hour_by_metric(summary: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The winning hour per series under each of the three loss readings."""
+    return best_by_loss_metric(summary, keys).select(*keys, "loss_metric", "hour_of_day", "headline_metric",
+                                                     "trading_days")
 
 
 def rank_hours(summary: DataFrame) -> DataFrame:

@@ -88,6 +88,19 @@ def classify_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return with_file_headers(lines, files).withColumn("reason", reject_reason(F.col("header_ok")))
 
 
+def classify_delivered(lines: DataFrame) -> DataFrame:
+    """Lines that carry their file's ``header_line`` (as a delivered file does), with ``reason``."""
+    return lines.withColumn("reason", reject_reason(header_ok(F.col("header_line"))))
+
+
+def land_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split classified lines into landed rows and rejected lines."""
+    landed = classified.filter(F.col("reason").isNull()).select(*typed_columns())
+    rejected = classified.filter(F.col("reason").isNotNull()) \
+        .select("symbol", "source_file", "open_time", "reason")
+    return landed, rejected
+
+
 def typed_columns() -> list[Column]:
     """Projection from the text fields to the landed schema (valid lines only)."""
     open_time = parse_time(F.col("open_time"))
