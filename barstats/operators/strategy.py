@@ -28,6 +28,10 @@ from barstats.operators.bars import tradeable
 
 WIDE = "decimal(38,18)"
 NON_POSITIVE_FACTOR = "growth factor at or below zero cannot be compounded"
+# Places a double product is snapped to before the reported rounding: a product of
+# rounded factors often lies exactly on a rounding midpoint, which the double's last-bit
+# error would otherwise push to the wrong side.
+SNAP_PLACES = 12
 
 
 def series_window(keys: Sequence[str]):
@@ -74,11 +78,16 @@ def running_product(factor: Column, window) -> Column:
     return F.exp(F.coalesce(F.sum(guarded_log(factor)).over(window), F.lit(0.0)))
 
 
+def snapped(value: Column) -> Column:
+    """A double as a decimal rounded to ``SNAP_PLACES`` places (within 1e-12 of the exact value)."""
+    return F.round(value.cast(WIDE), SNAP_PLACES)
+
+
 def equity_curve(trades: DataFrame, report_decimals: int | Column = 4,
                  keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Reinvested equity per series: each point is the running product rounded once."""
     product = running_product(F.col("growth_factor"), series_window(keys))
-    cumulative = round_half_up(product.cast(WIDE), report_decimals)
+    cumulative = round_half_up(snapped(product), report_decimals)
     return trades.withColumn("cumulative_growth_factor", cumulative) \
         .withColumn("cumulative_return",
                     (F.col("cumulative_growth_factor") - 1).cast(ratio_type(report_decimals)))
@@ -111,7 +120,7 @@ def summarize_series(drawdowns: DataFrame, report_decimals: int | Column = 4,
     return drawdowns.groupBy(*keys, "hour_of_day").agg(
         F.max_by("cumulative_return", "trade_date").alias("total_compounded_return"),
         exact_mean(F.col("daily_return"), report_decimals).alias("average_daily_return"),
-        round_half_up(deviation.cast(WIDE), report_decimals).alias("daily_return_standard_deviation"),
+        round_half_up(snapped(deviation), report_decimals).alias("daily_return_standard_deviation"),
         F.min("drawdown").alias("maximum_drawdown"),
         F.greatest(F.lit(0), -F.min("cumulative_return")).cast(ratio_type(report_decimals))
         .alias("maximum_loss_from_start"),
@@ -154,8 +163,8 @@ def windowed_statistics(trades: DataFrame, start_date: Column | str | None,
     curve = trades.withColumn("equity", product) \
         .withColumn("peak", F.max("equity").over(window))
     return curve.groupBy(*keys, "hour_of_day").agg(
-        round_half_up((F.max_by("equity", "trade_date") - 1).cast(WIDE), 4).alias("total_compounded_return"),
-        round_half_up((F.min(F.col("equity") / F.col("peak")) - 1).cast(WIDE), 4).alias("maximum_drawdown"),
+        round_half_up(snapped(F.max_by("equity", "trade_date") - 1), 4).alias("total_compounded_return"),
+        round_half_up(snapped(F.min(F.col("equity") / F.col("peak")) - 1), 4).alias("maximum_drawdown"),
         round_half_up(F.min("daily_return"), 4).alias("worst_single_day_return"),
         F.count(F.lit(1)).cast(IntegerType()).alias("trading_days"),
         F.min("trade_date").alias("first_trade_date"),
