@@ -103,11 +103,21 @@ def _split_target(target: str) -> tuple[str, str]:
 
 
 def replace_partitions(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Overwrite only the partitions of ``layer.name`` that ``df`` holds rows for."""
+    """Overwrite only the partitions of ``layer.name`` that ``df`` holds rows for.
+
+    ``insertInto`` keeps the catalog's partition list in step with the files; it takes the
+    overwrite mode from the session, so dynamic mode is set for this one write.
+    """
     spark = df.sparkSession
     target = tables.qualified(layer, name)
     columns = spark.table(target).columns
-    df.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(target, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     spark.catalog.refreshTable(target)
     return spark.table(target)
 
