@@ -12,12 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barstats.functions.decimals import (
-    decimal_text_problem,
-    parse_decimal,
-    written_scale,
-)
-from barstats.functions.times import DATETIME_PREFIX, first_of_month, parse_time, time_text_problem
+from barstats.functions.decimals import LANDED_DECIMAL, decimal_text_problem, written_scale
+from barstats.functions.times import DATETIME_PREFIX, first_of_month, time_text_problem
 
 # The header line every delivered kline file must start with, exactly as written.
 EXPECTED_HEADER = (
@@ -102,21 +98,25 @@ def land_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def typed_columns() -> list[Column]:
-    """Projection from the text fields to the landed schema (valid lines only)."""
-    open_time = parse_time(F.col("open_time"))
+    """Projection from the text fields to the landed schema, for lines that passed every rule.
+
+    The rules already checked each field's format, so plain casts suffice here and the
+    format patterns are evaluated once per line, in the rule filter.
+    """
+    open_time = F.col("open_time").try_cast("timestamp_ntz")
     scales = [written_scale(F.col(name)) for name in SCALE_FIELDS]
     columns = {
         "symbol": F.col("symbol"),
         "source_file": F.col("source_file"),
         "open_time": open_time,
-        "close_time": parse_time(F.col("close_time")),
+        "close_time": F.col("close_time").try_cast("timestamp_ntz"),
         "number_of_trades": F.col("number_of_trades").try_cast("int"),
         "source_scale": F.greatest(*scales),
         "received_at": F.col("received_at"),
         "month": first_of_month(open_time),
     }
     for name in DECIMAL_FIELDS:
-        columns[name] = parse_decimal(F.col(name))
+        columns[name] = F.trim(F.col(name)).try_cast(LANDED_DECIMAL)
     return [columns[name].alias(name) for name in LANDED_COLUMNS]
 
 
