@@ -21,33 +21,67 @@ HOUR_VOLUME = DecimalType(38, 8)
 MAX_REPORT_DECIMALS = 8
 
 
+DECIMAL_CHARACTERS = "0123456789+-.eE \t"
+INTEGER_CHARACTERS = "0123456789+-"
+
+
+def only_characters(text: Column, allowed: str) -> Column:
+    """True when every character of ``text`` is one of ``allowed`` (cheaper than a pattern)."""
+    return F.length(F.translate(text, allowed, "")) == 0
+
+
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` is a written decimal number, NULL when ``text`` is NULL."""
     return text.rlike(DECIMAL_TEXT)
 
 
 def parse_decimal(text: Column) -> Column:
-    """Text to ``decimal(38,18)``, rounding half away from zero; NULL if invalid or too large."""
-    return F.when(is_decimal_text(text), F.trim(text).try_cast(LANDED_DECIMAL))
+    """Text to ``decimal(38,18)``, rounding half away from zero; NULL if invalid or too large.
+
+    Spark's decimal cast accepts exactly the decimal grammar (sign, digits, point, exponent)
+    after trimming, so on text made only of those characters and blanks the cast alone
+    decides validity; other characters (inner or other white space included) are invalid.
+    """
+    body = F.trim(text)
+    cast = body.try_cast(LANDED_DECIMAL)
+    return F.when(only_characters(text, DECIMAL_CHARACTERS),
+                  F.coalesce(cast, F.when(_zero_with_exponent(body), F.lit(0).cast(LANDED_DECIMAL))))
+
+
+def _zero_with_exponent(body: Column) -> Column:
+    """A zero written with an exponent too large for the cast, such as ``0e500``: its value is 0."""
+    lowered = F.lower(F.trim(body, F.lit(" \t")))
+    e_at = F.instr(lowered, "e")
+    mantissa = F.substring(lowered, F.lit(1), e_at - 1)
+    exponent = F.substring(lowered, e_at + 1, F.lit(64))
+    return ((e_at > 0) & only_characters(lowered, "0123456789+-.e") & (mantissa.try_cast(LANDED_DECIMAL) == 0)
+            & only_characters(exponent, INTEGER_CHARACTERS) & exponent.try_cast("decimal(38,0)").isNotNull())
 
 
 def decimal_text_problem(text: Column) -> Column:
     """True when a non-NULL text is not a decimal number or does not fit ``decimal(38,18)``."""
-    return text.isNotNull() & (~is_decimal_text(text) | F.trim(text).try_cast(LANDED_DECIMAL).isNull())
+    return text.isNotNull() & parse_decimal(text).isNull()
+
+
+def integer_text_problem(text: Column) -> Column:
+    """True when a non-NULL text is not an optionally signed integer within int range."""
+    return text.isNotNull() & F.when(only_characters(text, INTEGER_CHARACTERS),
+                                     text.try_cast("int")).isNull()
 
 
 def written_scale(text: Column) -> Column:
     """Decimal places a number is written with: digits after the point minus the exponent.
 
     Trailing zeros count, a negative result counts as 0, and NULL text gives NULL.
-    ``1.5e-05`` has scale 6 and ``42013.50000000`` has scale 8.
+    ``1.5e-05`` has scale 6 and ``42013.50000000`` has scale 8.  Valid text only.
     """
-    body = F.trim(text)
-    fraction = F.regexp_extract(body, r"\.([0-9]*)", 1)
-    exponent_text = F.regexp_extract(body, r"[eE]([+-]?[0-9]+)", 1)
-    exponent = F.when(exponent_text == "", F.lit(0)).otherwise(exponent_text.try_cast("int"))
-    scale = F.greatest(F.lit(0), F.length(fraction) - exponent)
-    return F.when(text.isNotNull(), scale)
+    body = F.lower(F.trim(text))
+    e_at = F.instr(body, "e")
+    mantissa = F.when(e_at > 0, F.substring(body, F.lit(1), e_at - 1)).otherwise(body)
+    point_at = F.instr(mantissa, ".")
+    fraction_digits = F.when(point_at > 0, F.length(mantissa) - point_at).otherwise(F.lit(0))
+    exponent = F.when(e_at > 0, F.substring(body, e_at + 1, F.lit(64)).try_cast("int")).otherwise(F.lit(0))
+    return F.when(text.isNotNull(), F.greatest(F.lit(0), fraction_digits - exponent))
 
 
 def round_half_up(value: Column, decimals: int | Column, precision: int = 18) -> Column:

@@ -26,6 +26,19 @@ FEED_PERIOD_START = "2023-07-01 00:00:00"
 FEED_PERIOD_END = "2024-07-01 00:00:00"
 
 
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread the lines over every core when the scan yields fewer tasks than cores.
+
+    Landing parses every field of every line, which is the CPU-heavy step.  A feed of many
+    files or row groups is scanned by many tasks and is left as it is; a feed held in one
+    or two row groups would otherwise be parsed by one task while the other cores idle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 @dataclass
 class FeedBuild:
     """The relations of one feed folder for one fee and number of report decimals."""
@@ -43,7 +56,7 @@ class FeedBuild:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("kline_rows")
+        return spread_small_input(self.table("kline_rows"))
 
     @cached_property
     def files(self) -> DataFrame:

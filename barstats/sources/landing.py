@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barstats.functions.decimals import LANDED_DECIMAL, decimal_text_problem, written_scale
+from barstats.functions.decimals import LANDED_DECIMAL, decimal_text_problem, integer_text_problem, written_scale
 from barstats.functions.times import DATETIME_PREFIX, first_of_month, time_text_problem
 
 # The header line every delivered kline file must start with, exactly as written.
@@ -54,10 +54,6 @@ def check_open_time_format(lines: DataFrame) -> DataFrame:
         .select("symbol", "source_file", "open_time")
 
 
-def _trade_count_problem(text: Column) -> Column:
-    return text.isNotNull() & (~text.rlike(r"^[+-]?[0-9]+$") | text.try_cast("int").isNull())
-
-
 def with_file_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach ``header_ok`` of each line's file; a file missing from the manifest is not ok."""
     headers = files.select(F.col("file_name").alias("source_file"),
@@ -76,7 +72,7 @@ def reject_reason(header_ok_col: Column) -> Column:
             .when(time_text_problem(F.col("open_time")), F.lit("bad_open_time"))
             .when(time_text_problem(F.col("close_time")), F.lit("bad_close_time"))
             .when(decimal_bad, F.lit("bad_decimal"))
-            .when(_trade_count_problem(F.col("number_of_trades")), F.lit("bad_trade_count")))
+            .when(integer_text_problem(F.col("number_of_trades")), F.lit("bad_trade_count")))
 
 
 def classify_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

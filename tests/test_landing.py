@@ -108,3 +108,34 @@ def test_second_key_text_trims_the_fraction(spark):
     keys = {r.key for r in seconds.collect()}
     assert keys == {hashlib.md5(b"PAIR-2024-01-02 03:00:00.5").hexdigest(),
                     hashlib.md5(b"PAIR-2024-01-02 03:00:01").hexdigest()}
+
+
+def _rule_accepts(text):
+    """The landing rule for decimal text, written out directly."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+    from barstats.functions.decimals import DECIMAL_TEXT
+    if not re.match(DECIMAL_TEXT, text):
+        return False
+    value = Decimal(text.strip(" \t"))
+    if abs(value) >= Decimal(10) ** 21:
+        return False
+    with localcontext() as ctx:
+        ctx.prec = 120
+        value = value.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP)
+    return abs(value) < Decimal(10) ** 20
+
+
+def test_fast_decimal_check_equals_the_pattern_rule(spark):
+    import random
+    from barstats.functions.decimals import parse_decimal
+    rng = random.Random(11)
+    pieces = ["0", "1", "9", "42", "5", ".", ".", "e", "E", "+", "-", " ", "\t", "x", "00", "e5", "e-3", "1e2"]
+    texts = {"".join(rng.choice(pieces) for _ in range(rng.randint(1, 7))) for _ in range(4000)}
+    texts |= {"1e", "e1", "+.5", "-5.", ".", "+", "1.2.3", " 7 ", "7 7", "\t7", "1e+05", "123456789012345678901",
+              "99999999999999999999.9999999999999999995", "0.0000000000000000005", "-0.0000000000000000005"}
+    texts = sorted(t for t in texts if len(t) < 40)
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal(F.col("t")).alias("v"))
+    got = {r.t: r.v is not None for r in df.collect()}
+    mismatched = [t for t in texts if got[t] != _rule_accepts(t)]
+    assert not mismatched, mismatched[:20]
