@@ -36,7 +36,8 @@ def spread_small_input(lines: DataFrame) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    return lines.repartition(cores)
+    # Hash on the line's file and time: no pre-sort (as round-robin needs) and no hot key.
+    return lines.repartition(cores, "source_file", "open_time")
 
 
 @dataclass
