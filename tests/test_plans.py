@@ -13,7 +13,20 @@ def plan_text(df) -> str:
 
 
 def exchanges(text: str) -> int:
-    return len(re.findall(r"Exchange hashpartitioning", text))
+    """Shuffles of the plan, not counting the spread of a narrow input over the cores."""
+    return len(re.findall(r"Exchange hashpartitioning", text)) - spread_exchanges(text)
+
+
+def spread_exchanges(text: str) -> int:
+    return len(re.findall(r"Exchange hashpartitioning\(source_file#\d+, open_time#\d+, \d+\)", text))
+
+
+def test_narrow_input_is_spread_once_and_wide_input_not_at_all(spark, small_feed):
+    build = FeedBuild(spark, small_feed)
+    narrow = build.table("kline_rows").rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert spread_exchanges(plan_text(build.bars)) == (1 if narrow else 0)
+    wide = build.table("kline_rows").repartition(2 * spark.sparkContext.defaultParallelism)
+    assert spread_exchanges(plan_text(FeedBuild(spark, small_feed, overrides={"kline_rows": wide}).bars)) == 0
 
 
 def test_core_chain_has_no_python_and_no_list_collection(spark, small_feed):
