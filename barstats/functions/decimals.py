@@ -10,7 +10,13 @@ from pyspark.sql.types import DecimalType
 
 # A decimal number as the feed writes it: optional sign, digits with an optional point
 # (or a point followed by digits), an optional exponent, with blanks allowed around.
-DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+# ``\z`` is the very end of the text (``$`` would also match before a final line break).
+DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
+# A zero written with an exponent, e.g. ``0e500``: its value is 0 however large the exponent
+# (up to 38 significant exponent digits), though the decimal cast rejects it.
+ZERO_WITH_EXPONENT = r"^[ \t]*[+-]?(0+(\.0*)?|\.0+)[eE][+-]?0*[0-9]{1,38}[ \t]*\z"
+# Blanks allowed around a written number.
+BLANKS = " \t"
 # An integer as the feed writes a trade count: optional sign and digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -21,7 +27,6 @@ HOUR_VOLUME = DecimalType(38, 8)
 MAX_REPORT_DECIMALS = 8
 
 
-DECIMAL_CHARACTERS = "0123456789+-.eE \t"
 INTEGER_CHARACTERS = "0123456789+-"
 
 
@@ -35,27 +40,20 @@ def is_decimal_text(text: Column) -> Column:
     return text.rlike(DECIMAL_TEXT)
 
 
-def parse_decimal(text: Column) -> Column:
-    """Text to ``decimal(38,18)``, rounding half away from zero; NULL if invalid or too large.
+def decimal_value(text: Column) -> Column:
+    """Value of text already known to be a written decimal, as ``decimal(38,18)``.
 
-    Spark's decimal cast accepts exactly the decimal grammar (sign, digits, point, exponent)
-    after trimming, so on text made only of those characters and blanks the cast alone
-    decides validity; other characters (inner or other white space included) are invalid.
+    Spark's cast rounds half away from zero to 18 places and gives NULL when the value does
+    not fit.  The zero check runs only for texts the cast rejects, so it costs nothing on
+    ordinary lines.
     """
-    body = F.trim(text)
-    cast = body.try_cast(LANDED_DECIMAL)
-    return F.when(only_characters(text, DECIMAL_CHARACTERS),
-                  F.coalesce(cast, F.when(_zero_with_exponent(body), F.lit(0).cast(LANDED_DECIMAL))))
+    cast = F.btrim(text, F.lit(BLANKS)).try_cast(LANDED_DECIMAL)
+    return F.coalesce(cast, F.when(text.rlike(ZERO_WITH_EXPONENT), F.lit(0).cast(LANDED_DECIMAL)))
 
 
-def _zero_with_exponent(body: Column) -> Column:
-    """A zero written with an exponent too large for the cast, such as ``0e500``: its value is 0."""
-    lowered = F.lower(F.trim(body, F.lit(" \t")))
-    e_at = F.instr(lowered, "e")
-    mantissa = F.substring(lowered, F.lit(1), e_at - 1)
-    exponent = F.substring(lowered, e_at + 1, F.lit(64))
-    return ((e_at > 0) & only_characters(lowered, "0123456789+-.e") & (mantissa.try_cast(LANDED_DECIMAL) == 0)
-            & only_characters(exponent, INTEGER_CHARACTERS) & exponent.try_cast("decimal(38,0)").isNotNull())
+def parse_decimal(text: Column) -> Column:
+    """Text to ``decimal(38,18)``, rounding half away from zero; NULL if invalid or too large."""
+    return F.when(is_decimal_text(text), decimal_value(text))
 
 
 def decimal_text_problem(text: Column) -> Column:
@@ -73,15 +71,21 @@ def written_scale(text: Column) -> Column:
     """Decimal places a number is written with: digits after the point minus the exponent.
 
     Trailing zeros count, a negative result counts as 0, and NULL text gives NULL.
-    ``1.5e-05`` has scale 6 and ``42013.50000000`` has scale 8.  Valid text only.
+    ``1.5e-05`` has scale 6 and ``42013.50000000`` has scale 8.  Valid text only.  Text
+    without an exponent (nearly every line) takes the short branch.
     """
-    body = F.lower(F.trim(text))
-    e_at = F.instr(body, "e")
-    mantissa = F.when(e_at > 0, F.substring(body, F.lit(1), e_at - 1)).otherwise(body)
-    point_at = F.instr(mantissa, ".")
-    fraction_digits = F.when(point_at > 0, F.length(mantissa) - point_at).otherwise(F.lit(0))
-    exponent = F.when(e_at > 0, F.substring(body, e_at + 1, F.lit(64)).try_cast("int")).otherwise(F.lit(0))
-    return F.when(text.isNotNull(), F.greatest(F.lit(0), fraction_digits - exponent))
+    body = F.btrim(text, F.lit(BLANKS))
+    point_at = F.instr(body, ".")
+    plain = F.when(point_at > 0, F.length(body) - point_at).otherwise(F.lit(0))
+    lowered = F.lower(body)
+    e_at = F.instr(lowered, "e")
+    mantissa = F.substring(lowered, F.lit(1), e_at - 1)
+    mantissa_point = F.instr(mantissa, ".")
+    fraction_digits = F.when(mantissa_point > 0, F.length(mantissa) - mantissa_point).otherwise(F.lit(0))
+    exponent = F.substring(lowered, e_at + 1, F.lit(64)).try_cast("int")
+    return (F.when(text.isNull(), F.lit(None).cast("int"))
+            .when(~text.rlike("[eE]"), plain)
+            .otherwise(F.greatest(F.lit(0), fraction_digits - exponent)))
 
 
 def round_half_up(value: Column, decimals: int | Column, precision: int = 18) -> Column:

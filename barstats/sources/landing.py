@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barstats.functions.decimals import LANDED_DECIMAL, decimal_text_problem, integer_text_problem, written_scale
+from barstats.functions.decimals import decimal_text_problem, decimal_value, integer_text_problem, written_scale
 from barstats.functions.times import DATETIME_PREFIX, first_of_month, time_text_problem
 
 # The header line every delivered kline file must start with, exactly as written.
@@ -112,7 +112,7 @@ def typed_columns() -> list[Column]:
         "month": first_of_month(open_time),
     }
     for name in DECIMAL_FIELDS:
-        columns[name] = F.trim(F.col(name)).try_cast(LANDED_DECIMAL)
+        columns[name] = decimal_value(F.col(name))
     return [columns[name].alias(name) for name in LANDED_COLUMNS]
 
 

@@ -59,6 +59,8 @@ def test_time_formats(spark):
     assert reasons(spark, [line(open_time="1704164400000")]) == ["bad_open_time"]
     assert reasons(spark, [line(open_time="2023-02-30 03:00:00")]) == ["bad_open_time"]
     assert reasons(spark, [line(close_time="03:00:00")]) == ["bad_close_time"]
+    assert reasons(spark, [line(open_time="2024-01-02 03:00:00\n")]) == ["bad_open_time"]
+    assert reasons(spark, [line(close_time="2024-01-02 03:00:00.999\r")]) == ["bad_close_time"]
 
 
 def test_decimal_and_trade_count_rules(spark):
@@ -73,9 +75,9 @@ def test_decimal_and_trade_count_rules(spark):
 
 
 def test_written_scale(spark):
-    values = ["1.123456789", "1.000000000", "1e-9", "1.5e-05", "42013.5", "7", None]
+    values = ["1.123456789", "1.000000000", "1e-9", "1.5e-05", "42013.5", "7", None, " 1.50\t", "\t2.5E-3 ", "3e2"]
     rows = spark.createDataFrame([(v,) for v in values], "t string").select(written_scale(F.col("t")).alias("s"))
-    assert [r.s for r in rows.collect()] == [9, 9, 9, 6, 1, 0, None]
+    assert [r.s for r in rows.collect()] == [9, 9, 9, 6, 1, 0, None, 2, 4, 0]
 
 
 def test_repeats_compare_as_numbers(spark):
@@ -114,8 +116,7 @@ def _rule_accepts(text):
     """The landing rule for decimal text, written out directly."""
     import re
     from decimal import ROUND_HALF_UP, Decimal, localcontext
-    from barstats.functions.decimals import DECIMAL_TEXT
-    if not re.match(DECIMAL_TEXT, text):
+    if not re.fullmatch(r"[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*", text):
         return False
     value = Decimal(text.strip(" \t"))
     if abs(value) >= Decimal(10) ** 21:
@@ -133,7 +134,8 @@ def test_fast_decimal_check_equals_the_pattern_rule(spark):
     pieces = ["0", "1", "9", "42", "5", ".", ".", "e", "E", "+", "-", " ", "\t", "x", "00", "e5", "e-3", "1e2"]
     texts = {"".join(rng.choice(pieces) for _ in range(rng.randint(1, 7))) for _ in range(4000)}
     texts |= {"1e", "e1", "+.5", "-5.", ".", "+", "1.2.3", " 7 ", "7 7", "\t7", "1e+05", "123456789012345678901",
-              "99999999999999999999.9999999999999999995", "0.0000000000000000005", "-0.0000000000000000005"}
+              "99999999999999999999.9999999999999999995", "0.0000000000000000005", "-0.0000000000000000005",
+              "1\n", "1\r", "1\r\n", " 1 \n", "0e500", "-0.0E+99999", "1e-500", "1e500"}
     texts = sorted(t for t in texts if len(t) < 40)
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal(F.col("t")).alias("v"))
     got = {r.t: r.v is not None for r in df.collect()}
