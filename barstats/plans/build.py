@@ -8,14 +8,14 @@ runs until a job writes or collects a result, so Catalyst plans each job's whole
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barstats.operators import bars as bar_ops
 from barstats.operators import strategy as strategy_ops
-from barstats.sources import feed, landing
+from barstats.sources import feed, landing, tables
 
 RAW_LAYER = "raw"
 INTERMEDIATE_LAYER = "intermediate"
@@ -83,6 +83,8 @@ class FeedBuild:
 
     @cached_property
     def seconds(self) -> DataFrame:
+        if "seconds" in self.overrides:
+            return self.overrides["seconds"]
         return bar_ops.second_bars(self.landed)
 
     @cached_property
@@ -106,3 +108,22 @@ class FeedBuild:
     @cached_property
     def summary(self) -> DataFrame:
         return strategy_ops.strategy_by_hour(self.trades, self.report_decimals)
+
+    def with_stored_bars(self, store_seconds: bool = False) -> FeedBuild:
+        """The same build reading hourly (and, if asked, second) bars stored once.
+
+        A job that reads the bars along several branches (rule counts, key checks, scenario
+        sweeps, bootstrap replicates) would otherwise land the delivered text once per
+        branch: Spark reuses a shuffle only when the whole subplan below it is identical,
+        and column pruning makes each branch's landing differ.  The bars are written to the
+        session's checkpoint folder, so later steps start from stored rows and a lost
+        executor recomputes from there, not from the text.
+        """
+        overrides = dict(self.overrides)
+        if store_seconds:
+            overrides["seconds"] = tables.cut_lineage(self.seconds)
+            bars = bar_ops.hourly_bars(overrides["seconds"]) if "bars" not in overrides else overrides["bars"]
+        else:
+            bars = self.bars
+        overrides["bars"] = tables.cut_lineage(bars)
+        return replace(self, overrides=overrides)

@@ -103,7 +103,8 @@ def strategy_by_hour(spark: SparkSession, feed_dir: str, fee_basis_points: int =
 
 def strategy_answers(spark: SparkSession, feed_dir: str, fee_basis_points: int = 0,
                      report_decimals: int = 4) -> DataFrame:
-    return reports.strategy_answers(FeedBuild(spark, feed_dir, fee_basis_points, report_decimals).summary)
+    build = FeedBuild(spark, feed_dir, fee_basis_points, report_decimals).with_stored_bars()
+    return reports.strategy_answers(build.summary)
 
 
 def windowed_ranking(spark: SparkSession, feed_dir: str, start_date: str = DEFAULT_WINDOW_START,
@@ -152,11 +153,11 @@ def risk_adjusted_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def deflated_sharpe_ratio(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return stats.deflated_sharpe_ratio(FeedBuild(spark, feed_dir).trades)
+    return stats.deflated_sharpe_ratio(FeedBuild(spark, feed_dir).with_stored_bars().trades)
 
 
 def bootstrap_hour_stability(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return stats.bootstrap_hour_stability(FeedBuild(spark, feed_dir).trades)
+    return stats.bootstrap_hour_stability(FeedBuild(spark, feed_dir).with_stored_bars().trades)
 
 
 # landing and files ----------------------------------------------------------------------
@@ -196,10 +197,12 @@ def dedup_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per pair: lines landed, prints kept, lines collapsed, conflicting seconds, untimed prints."""
     build = FeedBuild(spark, feed_dir)
     landed = build.landed.groupBy("symbol").agg(F.count(F.lit(1)).alias("landed_rows"))
-    kept = build.seconds.groupBy("symbol").agg(
+    # Two counts read the second bars; store them once rather than landing the text twice.
+    seconds = tables.cut_lineage(build.seconds)
+    kept = seconds.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("second_bar_rows"),
         F.count_if(F.col("event_at").isNull()).alias("null_time_rows"))
-    conflicts = bar_ops.conflicting_second_prints(build.seconds).groupBy("symbol") \
+    conflicts = bar_ops.conflicting_second_prints(seconds).groupBy("symbol") \
         .agg(F.count(F.lit(1)).alias("conflicting_seconds"))
     joined = landed.join(kept, "symbol", "left").join(conflicts, "symbol", "left")
     zero = F.lit(0).cast("bigint")
@@ -249,7 +252,7 @@ def _keyed_relations(build: FeedBuild) -> dict[str, DataFrame]:
 
 
 def key_uniqueness_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return quality.key_uniqueness_report(_keyed_relations(FeedBuild(spark, feed_dir)))
+    return quality.key_uniqueness_report(_keyed_relations(FeedBuild(spark, feed_dir).with_stored_bars(True)))
 
 
 def hourly_fact_rule_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -266,4 +269,4 @@ def build_quality_report(build: FeedBuild) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return build_quality_report(FeedBuild(spark, feed_dir))
+    return build_quality_report(FeedBuild(spark, feed_dir).with_stored_bars(True))

@@ -324,5 +324,5 @@ def scenario_answers_for(bars: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def scenario_answers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    build = FeedBuild(spark, feed_dir)
+    build = FeedBuild(spark, feed_dir).with_stored_bars()
     return scenario_answers_for(build.bars, build.scenarios)
