@@ -58,3 +58,17 @@ def test_manifest_is_pruned_to_the_columns_landing_needs(spark, small_feed):
 def test_file_checks_read_only_their_columns(spark, small_feed):
     text = plan_text(jobs.check_file_headers(spark, small_feed))
     assert "ReadSchema: struct<file_name:string,header_line:string>" in text
+
+
+def text_scans(text: str) -> int:
+    """Scans of the delivered lines in a plan."""
+    return len(re.findall(r"FileScan parquet \[[^\]]*\] .*?kline_rows", text))
+
+
+def test_jobs_with_several_branches_land_the_text_at_most_once(spark, small_feed):
+    from barstats.plans import pipeline
+    for job in (jobs.quality_report, jobs.key_uniqueness_report, jobs.strategy_answers,
+                jobs.bootstrap_hour_stability, jobs.deflated_sharpe_ratio, pipeline.scenario_answers):
+        assert text_scans(plan_text(job(spark, small_feed))) <= 1, job.__name__
+    # Without stored bars the report would land the text once per branch.
+    assert text_scans(plan_text(jobs.build_quality_report(FeedBuild(spark, small_feed)))) > 1
