@@ -1,7 +1,7 @@
-"""Plain SQL statements of the landing checks, for cross-checking the Spark jobs.
+"""Plain SQL statements of the landing and file checks, for cross-checking the Spark jobs.
 
 Each ``.sql`` file beside this module states one result over the delivered tables
-``kline_rows`` and ``feed_files`` (registered as views under those names).  Some build on
+``kline_rows``, ``feed_files`` and ``trading_pairs`` (registered as views under those names).  Some build on
 others (``rejected_lines`` on ``classified_lines``); :func:`statement` inlines those as
 common table expressions so each statement runs on its own in any SQL engine that has
 ``regexp_full_match``, ``try_cast`` and list lambdas (DuckDB does).
@@ -22,6 +22,8 @@ DEPENDS_ON = {
     "loaded_row_count": ("classified_lines", "landed_rows", "rejected_lines"),
     "file_headers": (),
     "open_time_format": (),
+    "late_files": (),
+    "listing_window_violations": ("classified_lines", "landed_rows"),
 }
 
 

@@ -20,6 +20,8 @@ JOBS = {
     "loaded_row_count": (pipeline.loaded_row_count, "loaded_row_count"),
     "check_file_headers": (jobs.check_file_headers, "file_headers"),
     "check_open_time_format": (jobs.check_open_time_format, "open_time_format"),
+    "late_file_report": (jobs.late_file_report, "late_files"),
+    "listing_window_violations": (jobs.listing_window_violations, "listing_window_violations"),
 }
 
 
