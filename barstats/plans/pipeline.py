@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from barstats.plans import jobs
 from barstats.plans.build import INTERMEDIATE_LAYER, MARTS_LAYER, RAW_LAYER, FeedBuild
 from barstats.sources import landing, tables
 
+# The scenario rules as one SQL statement, for cross-checking scenario_rule_checks.
+SCENARIO_RULE_CHECKS_SQL = (Path(__file__).parent / "scenario_rule_checks.sql").read_text()
+
 LANDED_TABLE = "kline_landed"
 REJECTED_TABLE = "kline_rejected"
 QUALITY_TABLE = "quality_report"
