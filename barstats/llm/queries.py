@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, token_files
+from barstats.llm import bpe, nearest, simhash, token_files, vector_links
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -62,3 +62,21 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = shards.mapInArrow(look_up, "part int, shard int, doc_id long, offset long, n_tokens long, ids_crc32 long")
     return found.join(token_files.shard_starts(shards), ["part", "shard"]).select(
         "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: three-word shingles, at most three bits apart."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other vectors with the highest integer inner product, for every fiftieth vector id."""
+    rows = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), nearest.scaled(F.col("embedding"), 256).alias("vector"))
+    return nearest.top_k(rows, F.col("id") % 50 == 0, k=5)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of at least 0.98."""
+    return vector_links.linked_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
