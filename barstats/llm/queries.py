@@ -9,10 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, nearest, simhash, token_files, vector_links
+from barstats.llm import bpe, languages, line_quality, nearest, simhash, token_files, vector_links
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -80,3 +80,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with the same label and a cosine of at least 0.98."""
     return vector_links.linked_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def held_out(parts: int, part: int) -> Column:
+    """True for the documents whose checksum leaves them out of learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a known one."""
+    docs = read_table(spark, folder, "documents")
+    model = languages.fit_languages(docs.filter(~held_out(5, 0)))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").filter(~held_out(4, 2))
+    model = line_quality.fit_lines(docs.join(labels, "doc_id"))
+    return line_quality.score_quality(docs, model).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
