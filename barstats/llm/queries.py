@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, languages, line_quality, nearest, simhash, token_files, vector_links
+from barstats.llm import bpe, languages, line_quality, mixing, nearest, simhash, token_files, vector_links
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -102,3 +102,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = line_quality.fit_lines(docs.join(labels, "doc_id"))
     return line_quality.score_quality(docs, model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate and copies of every document that even out the languages' shares of all words."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix(docs.select("doc_id", "text", "source"), docs.select("text", F.col("lang").alias("domain"))).drop("text")
