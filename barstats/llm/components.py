@@ -10,14 +10,14 @@ from barstats.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component` (its smallest node) for every end of the long columns `a` and `b`.
+    """`node` and `component` (its smallest node) for every end of the columns `a` and `b`, of any type with an order.
 
     Each round every node moves to its smallest neighbour, and the links are carried over to the
     nodes that are left, until no link remains.  Stars vanish in one round.  Every second round
     compares hashes instead of the nodes themselves, so that long chains shrink by a fixed share.
     Links of a node with itself give a component of one; links with a null end are ignored.
     """
-    left = stored(links.select(F.col("a").cast("long"), F.col("b").cast("long")).dropna().distinct(), "links")
+    left = stored(links.select("a", "b").dropna().distinct(), "links")
     moves: DataFrame | None = None
     number = 0
     while not left.isEmpty():

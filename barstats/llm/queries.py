@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, languages, line_quality, mixing, nearest, simhash, token_files, vector_links
+from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, nearest, simhash, token_files, vector_links
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -108,3 +108,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and copies of every document that even out the languages' shares of all words."""
     docs = read_table(spark, folder, "documents")
     return mixing.mix(docs.select("doc_id", "text", "source"), docs.select("text", F.col("lang").alias("domain"))).drop("text")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly equal an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
