@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, nearest, simhash, token_files, vector_links
+from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, nearest, repeats, simhash, token_files, vector_links
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -113,3 +113,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly equal an earlier line of the corpus."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that occur more than once."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
