@@ -4,13 +4,15 @@
 2. Every distinct line gets a MinHash signature of its character shingles, cut into bands.
 3. Lines with an equal band form a bucket.  Buckets with the same members are compared once.
 4. Within a bucket the shingle sets themselves are compared, and lines whose Jaccard similarity
-   reaches the limit are linked; a line is compared with a group of linked lines until one matches.
+   reaches the limit are linked, with one link to each group of lines that are linked already.
 5. Linked lines form components, and only the first line of each, by document and position, stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,52 +30,95 @@ BANDS, BAND_VALUES = 12, 4
 BINS = BANDS * BAND_VALUES
 #: Lines held in memory from one bucket; a larger bucket is dealt over several tasks.
 HELD_LINES = 4_000
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 500_000
+#: Characters hashed at once at most.
+TABLE_CHARS = 2_000_000
+BASE = 0x9E3779B97F4A7C15
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """One row of BINS minimum hashes per line.
+@cache
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(TABLE_CHARS, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
-    Each shingle is hashed once and falls into one bin by its upper bits; a bin keeps its least hash,
-    and an empty one borrows from the next that is filled.
+
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all character shingles, line by line, and how many each line has.
+
+    A line shorter than a shingle is one shingle as a whole.
+    """
+    lengths = np.array([len(x) for x in lines], np.int64)
+    counts = np.maximum(lengths - SHINGLE, 0) + 1
+    # zeros part the lines, and fill up the short ones
+    codes = np.frombuffer("".join(x + "\0" * SHINGLE for x in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    if len(codes) > TABLE_CHARS:
+        halves = [shingle_hashes(lines[: len(lines) // 2]), shingle_hashes(lines[len(lines) // 2 :])] if len(lines) > 1 else [
+            _long_line_hashes(lines[0])]
+        return np.concatenate([h for h, _ in halves]), counts
+    starts = np.cumsum(lengths + SHINGLE) - lengths - SHINGLE
+    at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * _powers(BASE)[: len(codes)], dtype=np.uint64))
+    hashes = (sums[at + SHINGLE] - sums[at]) * _powers(pow(BASE, -1, 2**64))[at]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32)), counts
+
+
+def _long_line_hashes(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one line that is longer than the table of powers, in overlapping parts."""
+    step = TABLE_CHARS // 2
+    parts = [shingle_hashes([line[k : k + step + SHINGLE - 1]])[0] for k in range(0, len(line) - SHINGLE + 1, step)]
+    return np.concatenate(parts), np.array([sum(map(len, parts))])
+
+
+def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of BINS minimum hashes for each line of `shingle_hashes`.
+
+    Each shingle falls into one bin by the upper bits of its hash; a bin keeps its least hash, and an
+    empty one borrows from the next that is filled.
     """
-    lengths = np.array([len(x) + SHINGLE for x in lines])
-    # a line shorter than a shingle is filled up with zeros, which no text holds here
-    joined = "".join(x + "\0" * SHINGLE for x in lines)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    n = len(codes) - SHINGLE
-    mixed = (codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    hashes = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
-        hashes = (hashes ^ mixed[k : k + n]) * np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
-    row = np.repeat(np.arange(len(lines)), lengths)[:n]
-    ends = np.cumsum(lengths)
-    place = np.arange(n) - np.repeat(ends - lengths, lengths)[:n]
-    whole = place <= np.maximum(np.repeat(lengths, lengths)[:n] - 2 * SHINGLE, 0)
-    hashes, row = hashes[whole], row[whole]
-    found = np.full(len(lines) * BINS, np.iinfo(np.uint32).max, np.uint32)
-    value = (hashes & np.uint64(0xFFFFFFFE)).astype(np.uint32)
-    np.minimum.at(found, row * BINS + ((hashes >> np.uint64(40)) % np.uint64(BINS)).astype(np.int64), value)
-    found = found.reshape(-1, BINS)
     empty = np.iinfo(np.uint32).max
+    found = np.full(len(counts) * BINS, empty, np.uint32)
+    bins = ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    np.minimum.at(found, np.repeat(np.arange(len(counts)) * BINS, counts) + bins, hashes.astype(np.uint32))
+    found = found.reshape(-1, BINS)
     for _ in range(2):
         for k in range(BINS - 1, -1, -1):
             found[:, k] = np.where(found[:, k] == empty, found[:, (k + 1) % BINS], found[:, k])
     return found
 
 
-def shingle_set(line: str) -> frozenset[str]:
-    return frozenset(line[k : k + SHINGLE] for k in range(max(len(line) - SHINGLE, 0) + 1))
-
-
-def similar(a: frozenset[str], b: frozenset[str], similarity: float) -> bool:
-    """Whether the Jaccard similarity reaches the limit."""
-    small, large = sorted((len(a), len(b)))
-    if small < similarity * large:
-        return False
-    shared = len(a & b)
-    return shared >= similarity * (small + large - shared)
+class LinkedLines:
+    """The lines of one bucket, their shingles end to end, and the groups that they form so far."""
+
+    def __init__(self, similarity: float):
+        self.similarity = similarity
+        self.numbers: dict[int, int] = {}
+        self.keys: list[bytes] = []
+        self.shingles, self.ends, self.groups = np.zeros(1024, np.int32), np.zeros(17, np.int64), np.zeros(16, np.int64)
+
+    def links(self, key: bytes, hashes: np.ndarray, held: bool) -> list[tuple[bytes, bytes]]:
+        """One link to each group that has a similar line; a held line joins them into one group."""
+        n, numbers = len(self.keys), self.numbers
+        own = np.array([numbers.setdefault(h, len(numbers)) for h in set(hashes.tolist())])
+        found = np.zeros(0, np.int64)
+        if n:
+            # how many shingles each earlier line shares with this one
+            shared = np.zeros(len(numbers), np.int32)
+            shared[own] = 1
+            shared = np.add.reduceat(shared[self.shingles[: self.ends[n]]], self.ends[:n])
+            together = np.diff(self.ends[: n + 1]) + len(own) - shared
+            found = np.unique(self.groups[:n][shared >= self.similarity * together])
+        if held:
+            if n == len(self.groups):
+                self.ends, self.groups = np.resize(self.ends, 2 * n + 1), np.resize(self.groups, 2 * n)
+            end = self.ends[n] + len(own)
+            if end > len(self.shingles):
+                self.shingles = np.resize(self.shingles, 2 * end)
+            self.shingles[self.ends[n] : end], self.ends[n + 1], self.groups[n] = own, end, n
+            self.keys.append(key)
+            self.groups[:n][np.isin(self.groups[:n], found)] = n
+        return [(key, self.keys[group]) for group in found]
 
 
 def line_groups(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
@@ -111,7 +156,7 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
     """Links `a`, `b` between keys of similar lines that connect all that share a band."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "line", BATCH_CHARS):
-            bands = signatures(batch.column("line").to_pylist()).reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
+            bands = signatures(*shingle_hashes(batch.column("line").to_pylist())).reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
             folded = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
             for k in range(BAND_VALUES):
                 folded = (folded ^ bands[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -121,10 +166,10 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
                 "band": folded.ravel().view(np.int64)})
 
     bands = distinct.mapInArrow(banded, "key binary, band long")
-    # buckets with the same lines have the same count and sums, and one of them is enough
+    # buckets with the same lines have the same count and hashes, and one of them is enough
     buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"),
-                                         F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("s")).filter("n > 1")
-               .groupBy("n", "x", "s").agg(F.min("band").alias("band"))
+                                         F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y")).filter("n > 1")
+               .groupBy("n", "x", "y").agg(F.min("band").alias("band"))
                .select("band", F.ceil(F.col("n") / held_lines).cast("int").alias("parts")))
     members = (bands.join(buckets, "band").join(distinct, "key")
                .withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
@@ -132,19 +177,15 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
                .select("band", "part", (F.col("own") == F.col("part")).alias("held"), "key", "line"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, groups = None, []
-        for batch in batches:
+        now, bucket = None, LinkedLines(similarity)
+        for batch in by_size(batches, "line", BATCH_CHARS):
             links = []
-            columns = (batch.column(c).to_pylist() for c in ("band", "part", "held", "key", "line"))
-            for band, part, held, key, line in zip(*columns, strict=True):
+            hashes, counts = shingle_hashes(batch.column("line").to_pylist())
+            columns = (batch.column(c).to_pylist() for c in ("band", "part", "held", "key"))
+            for band, part, held, key, own in zip(*columns, np.split(hashes, np.cumsum(counts)[:-1]), strict=True):
                 if (band, part) != now:
-                    now, groups = (band, part), []
-                own = shingle_set(line)
-                near = [g for g in groups if any(similar(own, other, similarity) for _, other in g)]
-                links += [(key, g[0][0]) for g in near]
-                if held:
-                    groups = [g for g in groups if not any(g is x for x in near)]
-                    groups.append([row for g in near for row in g] + [(key, own)])
+                    now, bucket = (band, part), LinkedLines(similarity)
+                links += bucket.links(key, own, held)
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.binary()),
                                               "b": pa.array([b for _, b in links], pa.binary())})
 
