@@ -34,11 +34,11 @@ from barstats.llm.tables import by_size, map_batches, stored
 from barstats.llm.words import PIECE_CHARS, distinct_words, pieces
 
 #: Words sent to every task, and the longest of them in characters; together they bound the table's size.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 200_000
 LONGEST_FREQUENT = 40
 #: Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 500_000
-BATCH_CHARS = 1_500_000
+COUNTED_WORDS = 200_000
+BATCH_CHARS = 1_000_000
 WORDS_AT_ONCE = 200
 
 

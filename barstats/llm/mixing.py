@@ -40,7 +40,7 @@ class DomainModel:
             # the mean evidence of an n-gram, for at most 100 of them, keeps mixed texts between their domains
             length = np.maximum(counts.sum(axis=1, keepdims=True), 1)
             score = self.log_prior + counts @ self.log_chance.T / length * np.minimum(length, 100)
-            score = np.exp(score - score.max(axis=1, keepdims=True))
+            score = np.exp(score - score.max(axis=1, keepdims=True, initial=-np.inf))
             chances.append(score / score.sum(axis=1, keepdims=True))
             words.append(n_words)
         return np.concatenate(chances), np.concatenate(words)
@@ -65,9 +65,8 @@ def fit_domains(labelled: DataFrame) -> DomainModel:
     found = (labelled.select("text", F.col("domain").cast("string")).dropna()
              .mapInArrow(totals, "domain string, feature long, total double")
              .groupBy("domain", "feature").agg(F.sum("total").alias("total")).toPandas())
-    table = found.pivot(index="domain", columns="feature", values="total").sort_index()
-    counts = table.to_numpy(float).reshape(len(table), -1)[:, 1:] + 1
-    texts = table[0].to_numpy(float) if len(table) else np.zeros(0)
+    table = found.pivot(index="domain", columns="feature", values="total").reindex(columns=range(FEATURES + 1))
+    counts, texts = table.to_numpy(float)[:, 1:] + 1, table[0].to_numpy(float)
     return DomainModel(list(table.index), np.log(texts / max(texts.sum(), 1)),
                        np.log(counts / counts.sum(axis=1, keepdims=True)))
 

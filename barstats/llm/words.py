@@ -23,7 +23,7 @@ OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 #: Letters that an apostrophe draws into its own word.
 SHORT_ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Characters handled at once; longer texts are cut before white space, where a word always starts.
-PIECE_CHARS = 2_000_000
+PIECE_CHARS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 

@@ -1,0 +1,22 @@
+"""The corpus pipeline from documents to token ids, on made-up texts."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+
+def test_stages_keep_one_of_each_text(spark, tmp_path):
+    rng = random.Random(6)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(300)]
+             for lang, letters in (("xx", "abcdefgh"), ("yy", "mnopqrst"))}
+    texts = [(" ".join(rng.choices(words[lang], k=60)), lang) for lang in ["xx"] * 30 + ["yy"] * 10]
+    texts += [texts[0], texts[0], ("12 34", "xx"), (None, None)]
+    rows = [(k, text, lang, "s", len(text or "")) for k, (text, lang) in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_tokens", "ids"]
+    assert {r.doc_id for r in found.collect()} == set(range(40))
+    assert found.filter("n_tokens = 0 or n_tokens * 4 <> octet_length(ids)").isEmpty()
