@@ -6,6 +6,8 @@ result depend on the session time zone; ``make_timestamp_ntz`` and ``hour`` do n
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,8 @@ def last_second_of(start: Column, seconds: int) -> Column:
 def first_of_month(ts: Column) -> Column:
     """First day of the month of ``ts`` as a date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def wall_clock(value: datetime | None) -> Column:
+    """A Python time as ``timestamp_ntz``; as text, so that the session zone does not shift it."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

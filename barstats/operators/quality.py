@@ -109,7 +109,8 @@ def source_trust_flags() -> dict[str, Column]:
         "taker_base_over_volume": F.col("taker_buy_base_asset_volume") > F.col("volume"),
         "taker_quote_over_quote": F.col("taker_buy_quote_asset_volume") > F.col("quote_asset_volume"),
         "close_not_after_open": F.col("close_time") <= F.col("open_time"),
-        "ratio_outside_range": (F.col("volume") > 0) & F.coalesce(exact, approximate),
+        "ratio_outside_range": (F.col("volume") > 0) & F.col("low").isNotNull() & F.col("high").isNotNull()
+        & F.coalesce(exact, approximate),
     }
     return {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
 

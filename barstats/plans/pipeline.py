@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,6 +127,14 @@ def replace_partitions(df: DataFrame, layer: str, name: str) -> DataFrame:
     return spark.table(target)
 
 
+def clear_month(landed: DataFrame, month: str, layer: str, name: str) -> None:
+    """Empty one month's partition, which a reload without rows for that month would leave as it is."""
+    spark = landed.sparkSession
+    columns = [c for c in spark.table(tables.qualified(layer, name)).columns if c != "month"]
+    spark.sql(f"INSERT OVERWRITE {tables.qualified(layer, name)} PARTITION (month = DATE'{date.fromisoformat(month)}') "
+              "SELECT * FROM {none}", none=landed.select(*columns).limit(0))
+
+
 def reload_month_partitions(build: FeedBuild, months: Sequence[str], layer: str, name: str) -> DataFrame:
     """Re-land the listed months into ``layer.name``, replacing only those month partitions.
 
@@ -135,6 +144,8 @@ def reload_month_partitions(build: FeedBuild, months: Sequence[str], layer: str,
     if not tables.table_exists(build.spark, layer, name):
         land(build, layer, name)
     wanted = [F.to_date(F.lit(m)) for m in months]
+    for month in months:
+        clear_month(build.landed, month, layer, name)
     fresh = build.landed.filter(F.col("month").isin(*wanted))
     return replace_partitions(fresh, layer, name)
 

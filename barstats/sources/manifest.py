@@ -51,8 +51,10 @@ def file_manifest_reconciliation(lines: DataFrame, files: DataFrame) -> DataFram
 def late_file_report(files: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     """Files received more than ``max_delay_hours`` after the end of the period they cover."""
     allowed = F.col("period_end") + F.make_dt_interval(F.lit(0), F.lit(max_delay_hours))
-    # Whole seconds between two wall-clock times, independent of the session time zone.
-    delay = F.timestamp_diff("SECOND", F.col("period_end"), F.col("received_at"))
+    # The interval between two wall-clock times does not depend on the session time zone.
+    late = F.col("received_at") - F.col("period_end")
+    delay = F.floor(F.extract(F.lit("DAY"), late) * 86_400 + F.extract(F.lit("HOUR"), late) * 3_600
+                    + F.extract(F.lit("MINUTE"), late) * 60 + F.extract(F.lit("SECOND"), late))
     return files.filter(F.col("received_at") > allowed).select(
         "file_name", "symbol", "period_end", "received_at", delay.cast("bigint").alias("delay_seconds"))
 

@@ -48,7 +48,7 @@ def publish_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str,
 
 
 def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{layer}.{name}")
+    return spark.catalog.tableExists(qualified(layer, name))
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
