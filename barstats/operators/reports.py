@@ -180,3 +180,16 @@ def weekday_hour_strategy(trades: DataFrame, report_decimals: int = 4) -> DataFr
     return summary.select("symbol", "weekday", "hour_of_day", "total_compounded_return",
                           "average_daily_return", "maximum_drawdown", "worst_single_day_return",
                           "trading_days")
+
+
+def volume_profile(bars: DataFrame, summary: DataFrame) -> DataFrame:
+    """Traded volume and trade count by pair and hour of day, beside the hour's compounded return.
+
+    Hours that cannot be traded count too; their return is NULL if the hour has no trade at all.
+    """
+    hours = bars.filter(F.col("trade_date").isNotNull()).groupBy("symbol", "hour_of_day").agg(
+        F.sum("volume").cast("decimal(38,8)").alias("volume"), F.sum("trade_count").alias("trade_count"))
+    whole = F.sum("volume").over(Window.partitionBy("symbol")).cast("double")
+    return hours.withColumn("volume_share", F.try_divide(F.col("volume").cast("double"), whole)) \
+        .join(summary.select("symbol", "hour_of_day", "total_compounded_return"), ["symbol", "hour_of_day"], "left") \
+        .select("symbol", "hour_of_day", "volume", "trade_count", "volume_share", "total_compounded_return")

@@ -142,12 +142,21 @@ def symbol_best_hours(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.symbol_best_hours(reports.strategy_answers(FeedBuild(spark, feed_dir).summary))
 
 
+def volume_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    build = FeedBuild(spark, feed_dir).with_stored_bars()
+    return reports.volume_profile(build.bars, build.summary)
+
+
 # statistics -----------------------------------------------------------------------------
 
 def daily_return_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     return stats.daily_return_quantiles(FeedBuild(spark, feed_dir).trades)
 
 
+def hourly_return_autocorrelation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return stats.hourly_return_autocorrelation(FeedBuild(spark, feed_dir).trades)
+
+
 def risk_adjusted_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:
     return stats.risk_adjusted_ranking(FeedBuild(spark, feed_dir).trades)
 
