@@ -1,43 +1,40 @@
-"""Byte-level BPE encoding and decoding through a table of distinct words.
+"""Byte-level BPE encoding and decoding through tables of distinct words.
 
-BPE merges never cross a word's edge, and a corpus repeats its words, so each distinct word is
-encoded once:
+BPE merges never cross a word's edge, and a corpus repeats its words:
 
-1. Tasks split their texts and count words; Spark adds the counts up to one row per word.
-2. The words are encoded and stored with their ids.
-3. Each document becomes a sequence of word numbers.  The most frequent words are known to every
-   task (a table of at most ``FREQUENT_WORDS`` short words); the few other words of a document are
-   joined with the stored table, and their ids return to the positions they came from.
+1. Each block of documents becomes a table of its distinct words and a sequence of word numbers.
+   Both are stored, the words in groups by their hash.
+2. Equal words of all blocks meet in one task, which encodes each distinct word once.  A word
+   arrives once per block, however often it occurs.
+3. The ids return to the blocks by the words' positions, and the sequences are filled in.
 4. Ids are decoded through the table of the vocabulary's pieces.
 
-The texts themselves are never shuffled, and neither is a row per word occurrence.
+The texts and sequences are never shuffled, and neither is a row per word occurrence.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barstats.llm.tables import by_size, map_batches, stored
+from barstats.llm.tables import by_size, map_batches, stored_by_key
 from barstats.llm.words import PIECE_CHARS, distinct_words, pieces
 
-#: Words sent to every task, and the longest of them in characters; together they bound the table's size.
-FREQUENT_WORDS = 200_000
-LONGEST_FREQUENT = 40
-#: Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 200_000
+#: Text of the documents that share a word table; a longer document has its own.
+BLOCK_BYTES = 8_000_000
+#: Encoded words that a task remembers; with more, it starts afresh and may encode a word again.
+SEEN_WORDS = 200_000
 BATCH_CHARS = 1_000_000
 WORDS_AT_ONCE = 200
 
@@ -124,39 +121,10 @@ def text_pieces(texts: list[str]) -> tuple[list[str], list[int]]:
     return [p for own in parts for p in own], [len(own) for own in parts]
 
 
-def distinct_word_table(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every distinct word of the column `text` with its count `n` and its `ids`, encoded once each."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            made = pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()),
-                                               "n": pa.array(seen.values(), pa.int64())})
-            seen.clear()
-            return made
-
-        for batch in by_size(batches, "text", BATCH_CHARS):
-            for part in _batched(text_pieces([t or "" for t in batch.column("text").to_pylist()])[0]):
-                words, numbers, _ = distinct_words(part, whole_words(tokenizer_path))
-                seen.update(dict(zip(words, np.bincount(numbers, minlength=len(words)).tolist(), strict=True)))
-            if len(seen) > COUNTED_WORDS:
-                yield flush()
-        yield flush()
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = batch.column("word").to_pylist()
-        return pa.RecordBatch.from_pydict({
-            "word": batch.column("word"), "n": batch.column("n"),
-            "ids": pa.array(encode_words(words, tokenizer_path), pa.list_(pa.int32()))})
-
-    counted = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return map_batches(counted, encode, "word string, n long, ids array<int>", "word")
-
-
 def _batched(texts: list[str]) -> Iterator[list[str]]:
     held, size = [], 0
     for text in texts:
-        if held and size + len(text) > 2 * PIECE_CHARS:
+        if held and size + len(text) > PIECE_CHARS // 2:
             yield held
             held, size = [], 0
         held.append(text)
@@ -164,104 +132,120 @@ def _batched(texts: list[str]) -> Iterator[list[str]]:
     yield held
 
 
-class FrequentWords:
-    """Numbers and ids of the most frequent words, as sent to every task."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed 32-bit integers; bytes of equal weight lie together, which packs far better."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
 
-    def __init__(self, table: pa.Table):
-        ids = table.column("ids").combine_chunks()
-        self.words = table.column("word").to_pylist()
-        self.flat = ids.flatten().to_numpy()
-        self.lengths = np.asarray(ids.value_lengths().to_numpy(), np.int64)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
-    @property
-    def numbers(self) -> dict[str, int]:
-        if "_numbers" not in self.__dict__:
-            self._numbers = {word: k for k, word in enumerate(self.words)}
-        return self._numbers
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_numbers"}
+def numbered_words(texts: list[str], whole: tuple[str, ...]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words, most frequent first, the word number at each position, and each text's count of words."""
+    parts, n_parts = text_pieces(texts)
+    known: dict[str, int] = {}
+    sequences, counts = [], []
+    for part in _batched(parts):
+        words, numbers, per_part = distinct_words(part, whole)
+        own = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
+        sequences.append(own[numbers])
+        counts.append(per_part)
+    sequence = np.concatenate(sequences)
+    by_count = np.argsort(-np.bincount(sequence, minlength=len(known)), kind="stable")
+    rank = np.empty(len(known), np.int64)
+    rank[by_count] = np.arange(len(known))
+    words = list(known)
+    ends = np.append(0, np.cumsum(np.concatenate(counts)))[np.append(0, np.cumsum(n_parts))]
+    return [words[k] for k in by_count.tolist()], rank[sequence], np.diff(ends)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def word_blocks(texts: DataFrame, tokenizer_path: str, block_bytes: int) -> DataFrame:
+    """Blocks of documents: their ids and counts of words, the sequence of word numbers, and the distinct words.
+
+    Each entry of `words` holds the words of one hash `bucket` end to end; `buckets` has the bucket of each number.
+    """
+    n_buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(by_size(batches, "text", block_bytes), first):
+            words, sequence, counts = numbered_words(batch.column("text").to_pylist(), whole_words(tokenizer_path))
+            names = np.array(words, object)
+            buckets = (pd.util.hash_array(names, categorize=False) % np.uint64(n_buckets)).astype(np.int64)
+            order = np.argsort(buckets, kind="stable")
+            cuts = np.append(np.flatnonzero(np.diff(buckets[order], prepend=-1)), len(words))
+            groups = [{"bucket": int(buckets[order[a]]), "text": zstandard.compress("".join(names[order[a:b]]).encode()),
+                       "lengths": packed(np.array([len(w) for w in names[order[a:b]]]))} for a, b in pairwise(cuts)]
+            ids = batch.column("doc_id")
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([block], pa.int64()),
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                "n_words": pa.array([packed(counts)], pa.binary()), "sequence": pa.array([packed(sequence)], pa.binary()),
+                "buckets": pa.array([packed(buckets)], pa.binary()),
+                "words": pa.array([groups], pa.list_(pa.struct(
+                    {"bucket": pa.int32(), "text": pa.binary(), "lengths": pa.binary()})))})
+
+    return texts.mapInArrow(
+        number, f"block long, doc_ids array<{dict(texts.dtypes)['doc_id']}>, n_words binary, sequence binary, "
+        "buckets binary, words array<struct<bucket int, text binary, lengths binary>>")
+
+
+def encoded_words(blocks: DataFrame, tokenizer_path: str) -> DataFrame:
+    """For each `block` and `bucket`, the words' `sizes` in ids and their `ids` end to end."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, list[int]] = {}
+        for batch in batches:
+            sizes, ids = [], []
+            for text, lengths in zip(batch.column("text").to_pylist(), batch.column("lengths").to_pylist(), strict=True):
+                text = zstandard.decompress(text).decode()
+                words = [text[a:b] for a, b in pairwise([0, *np.cumsum(unpacked(lengths)).tolist()])]
+                if len(seen) > SEEN_WORDS:
+                    seen.clear()
+                new = [w for w in words if w not in seen]
+                seen.update(zip(new, encode_words(new, tokenizer_path), strict=True))
+                found = [seen[w] for w in words]
+                sizes.append(packed(np.array([len(x) for x in found])))
+                ids.append(packed(np.array([*chain.from_iterable(found)])))
+            yield pa.RecordBatch.from_pydict({
+                "block": batch.column("block"), "bucket": batch.column("bucket"),
+                "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
+
+    words = blocks.select("block", F.inline("words")).repartition("bucket")
+    return words.mapInArrow(encode, "block long, bucket int, sizes binary, ids binary")
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`doc_id` and the token `ids` (little-endian unsigned 32-bit integers, as binary) of every row of `docs`.
 
     A null text is an empty one and gives no ids.  Repeated rows each keep their own result, and a
     null `doc_id` is carried like any other.  Other columns of `docs` are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    table = stored(distinct_word_table(texts, tokenizer_path), "distinct_words")
-    top = (table.filter(F.length("word") <= LONGEST_FREQUENT).orderBy(F.desc("n"), "word").limit(frequent_words))
-    frequent = spark.sparkContext.broadcast(FrequentWords(top.select("word", "ids").toArrow()))
-
-    def number(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each text as its sequence of word numbers; words outside the frequent ones count down from -1."""
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        parts, n_parts = text_pieces(texts)
-        known, packed, others = frequent.value.numbers, [], []
-        pack = zstandard.ZstdCompressor(level=1).compress
-        sequences = []
-        for part in _batched(parts):
-            words, numbers, counts = distinct_words(part, whole_words(tokenizer_path))
-            found = np.array([known.get(w, -1) for w in words], np.int64)
-            sequences += [(words, found, s) for s in np.split(numbers, np.cumsum(counts)[:-1])]
-        at = 0
-        for n in n_parts:
-            rare: dict[str, int] = {}
-            sequence = []
-            for words, found, numbers in sequences[at : at + n]:
-                own = found[numbers]
-                for k in np.flatnonzero(own < 0):
-                    own[k] = -1 - rare.setdefault(words[numbers[k]], len(rare))
-                sequence.append(own.astype(np.int32))
-            at += n
-            # bytes of equal weight lie together, which packs far better
-            packed.append(pack(np.concatenate(sequence).view(np.uint8).reshape(-1, 4).T.tobytes()))
-            others.append(list(rare))
-        return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"),
-            "text_key": pa.array([xxhash.xxh3_128_digest(t.encode()) for t in texts], pa.binary()),
-            "sequence": pa.array(packed, pa.binary()), "words": pa.array(others, pa.list_(pa.string()))})
-
-    numbered = map_batches(texts, number, f"doc_id {dict(texts.dtypes)['doc_id']}, text_key binary, "
-                           "sequence binary, words array<string>", "text", BATCH_CHARS)
-    rare = (numbered.select("doc_id", "text_key", F.posexplode("words").alias("position", "word"))
-            .join(table.select("word", "ids"), "word")
-            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("position", "ids")).alias("rare")))
-    whole = numbered.select("doc_id", "text_key", "sequence").alias("n").join(
-        rare.alias("r"), F.col("n.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("n.text_key") == F.col("r.text_key")),
-        "left").select("n.doc_id", "n.sequence", "r.rare")
-
-    def assemble(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Ids of each text: the frequent words' from the table, the others' from their positions."""
-        unpack = zstandard.ZstdDecompressor().decompress
-        sequences = [np.frombuffer(unpack(s), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
-                     for s in batch.column("sequence").to_pylist()]
-        counts = np.array([len(s) for s in sequences])
-        rare = batch.column("rare")
-        n_rare = np.asarray(pc.fill_null(pc.list_value_length(rare), 0), np.int64)
-        first = np.cumsum(n_rare) - n_rare
-        own, ids = rare.flatten(), rare.flatten().field("ids")
-        sizes = np.asarray(pc.list_value_length(ids), np.int64)
-        slot = np.repeat(first, n_rare) + own.field("position").to_numpy()
-        table = frequent.value
-        lengths = np.concatenate([table.lengths, np.zeros(len(sizes), np.int64)])
-        offsets = np.concatenate([table.offsets, np.zeros(len(sizes), np.int64)])
-        lengths[len(table.lengths) + slot] = sizes
-        offsets[len(table.lengths) + slot] = np.cumsum(sizes) - sizes + len(table.flat)
-        sequence = np.concatenate(sequences).astype(np.int64)
-        other = sequence < 0
-        sequence[other] = (len(table.lengths) - 1 + np.repeat(first, counts) - sequence)[other]
-        made = gather(np.concatenate([table.flat, ids.flatten().to_numpy()]), offsets[sequence], lengths[sequence])
-        ends = np.append(0, np.cumsum(lengths[sequence]))[np.append(0, np.cumsum(counts))]
-        data = made.astype("<u4").tobytes()
-        return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"),
-            "ids": pa.array([data[4 * a : 4 * b] for a, b in pairwise(ends.tolist())], pa.binary())})
-
-    return map_batches(whole, assemble, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary", "sequence")
+    blocks = stored_by_key(word_blocks(texts, tokenizer_path, block_bytes), "block", "word_blocks")
+    found = encoded_words(blocks, tokenizer_path).groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "sizes", "ids"))).alias("encoded"))
+    whole = blocks.drop("words").join(found.hint("merge"), "block", "left")
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of each text: those of its words in their order."""
+        for batch in batches:
+            for k in range(batch.num_rows):
+                n_words, sequence, buckets = (unpacked(batch.column(name)[k].as_py())
+                                              for name in ("n_words", "sequence", "buckets"))
+                encoded = batch.column("encoded")[k].as_py() or []
+                sizes, flat = (np.concatenate([np.zeros(0, np.int64), *(unpacked(part[name]) for part in encoded)])
+                               for name in ("sizes", "ids"))
+                order = np.argsort(buckets, kind="stable")
+                offsets, lengths = np.zeros((2, len(order)), np.int64)
+                offsets[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+                data = gather(flat, offsets[sequence], lengths[sequence]).astype("<u4").tobytes()
+                ends = 4 * np.append(0, np.cumsum(lengths[sequence]))[np.append(0, np.cumsum(n_words))]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_ids")[k].values,
+                    "ids": pa.array([data[a:b] for a, b in pairwise(ends.tolist())], pa.binary())})
+
+    return whole.mapInArrow(assemble, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -35,7 +35,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"), path)
     return map_batches(encoded, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
-                       "ids", 4_000_000)
+                       "ids", 1_000_000)
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:

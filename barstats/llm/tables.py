@@ -18,10 +18,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps start from the stored rows, also when the executors that made them are lost.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like `stored`, in buckets of `key`: a later join on it reads the rows in place instead of shuffling them."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    name = f"{purpose}_{path.rsplit('/', 1)[1]}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", path).option("compression", "zstd").saveAsTable(name))
+    table = spark.table(name)
+    table.schema  # resolved here, as only the files stay
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

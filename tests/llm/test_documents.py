@@ -70,7 +70,7 @@ def test_words_encode_like_whole_texts(tokenizer_path):
 def test_encode_and_decode(docs, rows, nothing, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     # few frequent words, so that the others are joined
-    encoded = bpe.encode_documents(docs, tokenizer_path, frequent_words=5)
+    encoded = bpe.encode_documents(docs, tokenizer_path, block_bytes=500)
     ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encoded.collect()}
     assert ids == {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
     assert {r.doc_id: r.text for r in bpe.decode_documents(encoded, tokenizer_path).collect()} == {r[0]: r[1] or "" for r in rows}
