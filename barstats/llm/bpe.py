@@ -35,6 +35,8 @@ from barstats.llm.words import PIECE_CHARS, distinct_words, pieces
 BLOCK_BYTES = 8_000_000
 #: Encoded words that a task remembers; with more, it starts afresh and may encode a word again.
 SEEN_WORDS = 200_000
+#: Words whose ids are filled in at once, unless one document has more.
+FILLED_WORDS = 100_000
 BATCH_CHARS = 1_000_000
 WORDS_AT_ONCE = 200
 
@@ -239,11 +241,17 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, block_bytes: int = BL
                 order = np.argsort(buckets, kind="stable")
                 offsets, lengths = np.zeros((2, len(order)), np.int64)
                 offsets[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
-                data = gather(flat, offsets[sequence], lengths[sequence]).astype("<u4").tobytes()
-                ends = 4 * np.append(0, np.cumsum(lengths[sequence]))[np.append(0, np.cumsum(n_words))]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_ids")[k].values,
-                    "ids": pa.array([data[a:b] for a, b in pairwise(ends.tolist())], pa.binary())})
+                ends = np.append(0, np.cumsum(n_words))
+                start = 0
+                while start < len(n_words):
+                    stop = max(start + 1, int(np.searchsorted(ends, ends[start] + FILLED_WORDS, "right")) - 1)
+                    part = sequence[ends[start] : ends[stop]]
+                    data = gather(flat, offsets[part], lengths[part]).astype("<u4").tobytes()
+                    cuts = 4 * np.append(0, np.cumsum(lengths[part]))[ends[start : stop + 1] - ends[start]]
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": batch.column("doc_ids")[k].values.slice(start, stop - start),
+                        "ids": pa.array([data[a:b] for a, b in pairwise(cuts.tolist())], pa.binary())})
+                    start = stop
 
     return whole.mapInArrow(assemble, f"doc_id {dict(texts.dtypes)['doc_id']}, ids binary")
 
