@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,18 +92,18 @@ class LinkedLines:
 
     def __init__(self, similarity: float):
         self.similarity = similarity
-        self.numbers: dict[int, int] = {}
-        self.keys: list[bytes] = []
+        self.places: dict[int, int] = {}
+        self.lines: list[int] = []
         self.shingles, self.ends, self.groups = np.zeros(1024, np.int32), np.zeros(17, np.int64), np.zeros(16, np.int64)
 
-    def links(self, key: bytes, hashes: np.ndarray, held: bool) -> list[tuple[bytes, bytes]]:
+    def links(self, line: int, hashes: np.ndarray, held: bool) -> list[tuple[int, int]]:
         """One link to each group that has a similar line; a held line joins them into one group."""
-        n, numbers = len(self.keys), self.numbers
-        own = np.array([numbers.setdefault(h, len(numbers)) for h in set(hashes.tolist())])
+        n, places = len(self.lines), self.places
+        own = np.array([places.setdefault(h, len(places)) for h in set(hashes.tolist())])
         found = np.zeros(0, np.int64)
         if n:
             # how many shingles each earlier line shares with this one
-            shared = np.zeros(len(numbers), np.int32)
+            shared = np.zeros(len(places), np.int32)
             shared[own] = 1
             shared = np.add.reduceat(shared[self.shingles[: self.ends[n]]], self.ends[:n])
             together = np.diff(self.ends[: n + 1]) + len(own) - shared
@@ -116,9 +115,9 @@ class LinkedLines:
             if end > len(self.shingles):
                 self.shingles = np.resize(self.shingles, 2 * end)
             self.shingles[self.ends[n] : end], self.ends[n + 1], self.groups[n] = own, end, n
-            self.keys.append(key)
+            self.lines.append(line)
             self.groups[:n][np.isin(self.groups[:n], found)] = n
-        return [(key, self.keys[group]) for group in found]
+        return [(line, self.lines[group]) for group in found]
 
 
 def line_groups(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
@@ -142,18 +141,19 @@ def line_groups(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int
 
     kind = dict(docs.dtypes)["doc_id"]
     lines = docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, position int, key binary, line string")
-    distinct = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.first("line").alias("line")),
-                      "distinct_lines")
-    groups = connected_components(_links(distinct.select("key", "line"), similarity, held_lines))
-    firsts = (distinct.select("key", "at").join(groups.withColumnRenamed("node", "key"), "key", "left")
-              .groupBy(F.coalesce("component", "key").alias("component")).agg(F.min("at").alias("at")))
+    # the stored numbers stand for the keys from here on, as they take less room in shuffles
+    distinct = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.first("line").alias("line"))
+                      .select(F.monotonically_increasing_id().alias("number"), "at", "line"), "distinct_lines")
+    groups = connected_components(_links(distinct.select("number", "line"), similarity, held_lines))
+    firsts = (distinct.select("number", "at").join(groups.withColumnRenamed("node", "number"), "number", "left")
+              .groupBy(F.coalesce("component", "number").alias("component")).agg(F.min("at").alias("at")))
     return lines.select("doc_id", "position").join(
         firsts.select("at.*", F.lit(True).alias("first")).alias("f"), ["doc_id", "position"], "left").withColumn(
         "first", F.coalesce("first", F.lit(False)))
 
 
 def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame:
-    """Links `a`, `b` between keys of similar lines that connect all that share a band."""
+    """Links `a`, `b` between numbers of similar lines that connect all that share a band."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "line", BATCH_CHARS):
             bands = signatures(*shingle_hashes(batch.column("line").to_pylist())).reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
@@ -162,35 +162,37 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
                 folded = (folded ^ bands[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
                 folded = folded ^ (folded >> np.uint64(29))
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(np.repeat(np.array(batch.column("key").to_pylist(), object), BANDS), pa.binary()),
+                "number": np.repeat(batch.column("number").to_numpy(), BANDS),
                 "band": folded.ravel().view(np.int64)})
 
-    bands = distinct.mapInArrow(banded, "key binary, band long")
+    bands = distinct.mapInArrow(banded, "number long, band long")
+    shared = stored(bands.groupBy("band").count().filter("count > 1").select("band"), "shared_bands")
+    members = stored(bands.join(shared, "band"), "bucket_members")
     # buckets with the same lines have the same count and hashes, and one of them is enough
-    buckets = (bands.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"),
-                                         F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y")).filter("n > 1")
+    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("number")).alias("x"),
+                                           F.bit_xor(F.xxhash64("number", F.lit(1))).alias("y"))
                .groupBy("n", "x", "y").agg(F.min("band").alias("band"))
                .select("band", F.ceil(F.col("n") / held_lines).cast("int").alias("parts")))
-    members = (bands.join(buckets, "band").join(distinct, "key")
-               .withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("band", "part", (F.col("own") == F.col("part")).alias("held"), "key", "line"))
+    compared = (members.join(buckets, "band").join(distinct, "number")
+                .withColumn("own", F.pmod(F.xxhash64("number"), "parts").cast("int"))
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                .select("band", "part", (F.col("own") == F.col("part")).alias("held"), "number", "line"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, bucket = None, LinkedLines(similarity)
         for batch in by_size(batches, "line", BATCH_CHARS):
             links = []
             hashes, counts = shingle_hashes(batch.column("line").to_pylist())
-            columns = (batch.column(c).to_pylist() for c in ("band", "part", "held", "key"))
-            for band, part, held, key, own in zip(*columns, np.split(hashes, np.cumsum(counts)[:-1]), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("band", "part", "held", "number"))
+            for band, part, held, number, own in zip(*columns, np.split(hashes, np.cumsum(counts)[:-1]), strict=True):
                 if (band, part) != now:
                     now, bucket = (band, part), LinkedLines(similarity)
-                links += bucket.links(key, own, held)
-            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.binary()),
-                                              "b": pa.array([b for _, b in links], pa.binary())})
+                links += bucket.links(number, own, held)
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_pydict({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return (members.repartition("band", "part").sortWithinPartitions("band", "part", F.desc("held"), "key")
-            .mapInArrow(compare, "a binary, b binary"))
+    return (compared.repartition("band", "part").sortWithinPartitions("band", "part", F.desc("held"), "number")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

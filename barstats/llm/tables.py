@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from barstats.sources.tables import new_work_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of each query run within as soon as it ends, not when the JVM collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a new folder under the shared checkpoint folder and read them back.
 
     Later steps start from the stored rows, also when the executors that made them are lost.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffle_files_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,8 +43,9 @@ def stored_by_key(df: DataFrame, key: str, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     name = f"{purpose}_{path.rsplit('/', 1)[1]}"
-    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-     .option("path", path).option("compression", "zstd").saveAsTable(name))
+    with shuffle_files_removed(spark):
+        (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+         .option("path", path).option("compression", "zstd").saveAsTable(name))
     table = spark.table(name)
     table.schema  # resolved here, as only the files stay
     spark.sql(f"DROP TABLE {name}")
