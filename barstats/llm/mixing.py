@@ -2,8 +2,8 @@
 
 A classifier learned from a labelled table gives every document a chance of belonging to each domain.
 A document of t tokens that is used r times then adds r * t * chance tokens to each domain.  The rates
-r, none below zero, are fitted by projected gradient steps on the squared gaps between the domains'
-expected tokens and their targets.  A step needs one short sum per domain from all documents, and a
+r, none below zero or a higher limit, are fitted by projected gradient steps on the squared gaps between
+the domains' expected tokens and their targets.  A step needs one short sum per domain from all documents, and a
 document's rate follows from its own chances and the steps taken, so no rate table is kept or joined.
 """
 
@@ -76,11 +76,12 @@ class Rates:
     """The gradient steps so far; each moves a document by its chances of the domains that lack tokens."""
 
     steps: list[np.ndarray] = field(default_factory=list)
+    least: float = 0.0
 
     def of(self, chances: np.ndarray) -> np.ndarray:
         rates = np.ones(len(chances))
         for step in self.steps:
-            rates = np.maximum(rates + chances @ step, 0)
+            rates = np.maximum(rates + chances @ step, self.least)
         return rates
 
 
@@ -89,12 +90,13 @@ def raised_targets(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights * (totals[weights > 0] / weights[weights > 0]).max(initial=0)
 
 
-def fit_rates(members: DataFrame, weights: np.ndarray | None, power: float = 0.7) -> Rates:
+def fit_rates(members: DataFrame, weights: np.ndarray | None, power: float = 0.7, least: float = 0.0) -> Rates:
     """Rates for rows of `tokens` and `chances` whose expected domain totals are in the ratio of `weights`.
 
     Without weights each domain weighs its own total to the given power, which lifts the small ones.
     Targets are as large as the domain with the most tokens for its weight, so texts are repeated
-    rather than lost.
+    rather than lost; texts of mixed domains can still bring some rates below 1.  No rate is below `least`
+    (0 to 1).  Above 0 it can leave a domain with more tokens than its target, and all targets rise to match.
     """
     def sums(rates: Rates, curvature: bool = False) -> np.ndarray:
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +111,11 @@ def fit_rates(members: DataFrame, weights: np.ndarray | None, power: float = 0.7
         found = members.mapInArrow(each, "place long, total double").groupBy("place").agg(F.sum("total")).orderBy("place")
         return np.array([row[1] for row in found.collect()])
 
-    rates = Rates()
+    rates = Rates(least=least)
     now = sums(rates)
     if not now.sum():
         return rates
-    targets = raised_targets(now, now**power if weights is None else weights)
+    asked = targets = raised_targets(now, now**power if weights is None else weights)
     # each domain's gap counts relative to its size; the largest eigenvalue bounds the step
     size = np.maximum(now, 1.0)
     curve = sums(rates, curvature=True).reshape(len(now), -1) / np.sqrt(size[:, None] * size)
@@ -121,14 +123,17 @@ def fit_rates(members: DataFrame, weights: np.ndarray | None, power: float = 0.7
     while len(rates.steps) < MOST_STEPS and (np.abs(targets - now) > TOLERANCE * np.maximum(targets, 1)).any():
         rates.steps.append(step * (targets - now) / size)
         now = sums(rates)
+        if least:
+            # the multiple of the first targets that is nearest to the present totals
+            targets = asked * max(1.0, (asked * now / size).sum() / (asked**2 / size).sum())
     return rates
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, least_rate: float = 0.0) -> DataFrame:
     """All rows of `docs` with `n_tokens` (words), `memberships`, `rate` and `copies`.
 
     labelled: `text` and `domain` to learn from; weights: the domains' shares of all tokens, by default
-    their present totals to the power 0.7.  `copies` is the rate rounded up or down by a hash of the
+    their present totals to the power 0.7; least_rate: 1 keeps at least one copy of every row.  `copies` is the rate rounded up or down by a hash of the
     text and id, right on average.  Texts without a letter have no tokens and follow the rate of their
     most likely domains.  Without any labelled text every rate is 1.  Columns of `docs` with one of the
     four names are replaced.
@@ -144,7 +149,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     rates = Rates()
     if model.domains:
         table = stored(docs.select("text").mapInArrow(members, "tokens long, chances array<double>"), "memberships")
-        rates = fit_rates(table, weights and np.array([weights.get(d, 0.0) for d in model.domains]))
+        rates = fit_rates(table, weights and np.array([weights.get(d, 0.0) for d in model.domains]), least=least_rate)
 
     @F.pandas_udf("n_tokens long, memberships array<double>, rate double")
     def rated(texts: pd.Series) -> pd.DataFrame:

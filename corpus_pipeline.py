@@ -36,8 +36,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def even_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that the smaller languages weigh more."""
-    return mixing.repeat_rows(mixing.mix(docs, docs.select("text", F.col("lang").alias("domain"))), docs.columns)
+    """Documents repeated so that the smaller languages weigh more; each stays at least once."""
+    mixed = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")), least_rate=1.0)
+    return mixing.repeat_rows(mixed, docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

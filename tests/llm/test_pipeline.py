@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from barstats.llm import mixing
 
 
 def test_stages_keep_one_of_each_text(spark, tmp_path):
@@ -20,3 +24,17 @@ def test_stages_keep_one_of_each_text(spark, tmp_path):
     assert found.columns == ["doc_id", "n_tokens", "ids"]
     assert {r.doc_id for r in found.collect()} == set(range(40))
     assert found.filter("n_tokens = 0 or n_tokens * 4 <> octet_length(ids)").isEmpty()
+
+
+def test_mixing_keeps_every_document(spark):
+    rng = random.Random(7)
+    words = {lang: ["".join(rng.choices("abcdefghijkl", k=rng.randint(2, 9))) for _ in range(300)] for lang in ("xx", "yy")}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    # texts in both languages: more of them for the small language also adds to the large one
+    texts = [(text("xx", 40), "xx") for _ in range(1500)] + [(text("yy", 40), "yy") for _ in range(100)] + [
+        (f"{text('xx', 5)} {text('yy', 5)}", None) for _ in range(1500)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.even_languages(spark, docs, "").collect()} == set(range(len(texts)))
+    mixed = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")), {"xx": 0.5, "yy": 0.5}, least_rate=1.0).toPandas()
+    totals = (np.stack(mixed.memberships) * (mixed.n_tokens * mixed.rate).to_numpy()[:, None]).sum(axis=0)
+    assert mixed.rate.min() >= 1 and np.allclose(totals / totals.sum(), 0.5, atol=0.01)
