@@ -120,8 +120,8 @@ class LinkedLines:
         return [(line, self.lines[group]) for group in found]
 
 
-def line_groups(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
-    """`doc_id`, `position` and `first` (whether it stays) of every line that is not blank.
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
+    """`doc_id` and `position` of every line that nearly equals an earlier one.
 
     Lines are compared without the white space around them.  Null and empty texts have no lines.
     """
@@ -147,9 +147,10 @@ def line_groups(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int
     groups = connected_components(_links(distinct.select("number", "line"), similarity, held_lines))
     firsts = (distinct.select("number", "at").join(groups.withColumnRenamed("node", "number"), "number", "left")
               .groupBy(F.coalesce("component", "number").alias("component")).agg(F.min("at").alias("at")))
+    # null ids match each other: a null sorts first, so such a line is the first of its group
     return lines.select("doc_id", "position").join(
-        firsts.select("at.*", F.lit(True).alias("first")).alias("f"), ["doc_id", "position"], "left").withColumn(
-        "first", F.coalesce("first", F.lit(False)))
+        firsts.select(F.col("at.doc_id").alias("first_id"), F.col("at.position").alias("first_position")),
+        F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("position") == F.col("first_position")), "left_anti")
 
 
 def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame:
@@ -198,11 +199,12 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """All rows of `docs`, their `text` without lines that are near-equal to an earlier one.
 
-    Earlier means a smaller `doc_id`, or a place before it in the same text.  Blank lines stay.
+    Earlier means a smaller `doc_id` (null is the smallest), or a place before it in the same text.  Blank lines stay.
     `n_lines_removed` is added, and `n_chars`, if there is one, counts the new text.  Null texts stay
-    null.  Rows that repeat a `doc_id` are treated as one text: a line stays in each of them or in none.
+    null.  Rows that repeat a `doc_id`, null included, are treated as one text: the lines at one position stay in
+    all of them or in none.
     """
-    dropped = (line_groups(docs, similarity).filter("not first").groupBy("doc_id")
+    dropped = (repeated_lines(docs, similarity).groupBy("doc_id")
                .agg(F.collect_set("position").alias("_dropped")))
     joined = docs.drop("n_lines_removed").join(dropped.withColumnRenamed("doc_id", "_doc_id"),
                                                F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")

@@ -137,6 +137,15 @@ def test_near_equal_lines_stay_once(docs, rows, nothing):
     assert line_dedup.remove_repeated_lines(nothing).isEmpty()
 
 
+def test_lines_of_texts_without_an_id_stay_once(spark):
+    rng = random.Random(11)
+    shared, *own = ("".join(rng.choices("abcdefghijklmnop ", k=40)).strip() for _ in range(5))
+    texts = [(None, f"{shared}\n{own[0]}"), (None, f"{own[1]}\n{own[2]}"), (1, f"{own[3]}\n{shared}"), (2, shared)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == Counter(
+        [(None, texts[0][1], 0), (None, texts[1][1], 0), (1, own[3], 1), (2, "", 1)])
+
+
 @pytest.mark.parametrize("crowded", [1, 5000])
 def test_repeated_bytes_go(docs, rows, nothing, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
