@@ -41,18 +41,20 @@ def fingerprint(text: str, length: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = 3, kept: tuple[str, ...] = ()) -> DataFrame:
     """`doc_id` and the long `fingerprint` (its 64 bits) of every row; a null text is an empty one, with no bit set.
 
-    A-Z are lower-cased and words end at ASCII white space.  Other columns of `docs` are not read.
+    A-Z are lower-cased and words end at ASCII white space.  `kept` names long columns to pass on; other
+    columns of `docs` are not read.
     """
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [fingerprint(t or "", shingle_words) for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
-                                           "fingerprint": np.array(found, np.uint64).view(np.int64)})
+                                           "fingerprint": np.array(found, np.uint64).view(np.int64),
+                                           **{c: batch.column(c) for c in kept}})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    return map_batches(rows, hashed, "doc_id long, fingerprint long", "text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"), *kept)
+    return map_batches(rows, hashed, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *kept)), "text")
 
 
 class BKTree:
@@ -133,6 +135,13 @@ def fingerprint_links(values: DataFrame, max_distance: int = 3, tree_size: int =
             .mapInArrow(search, "a long, b long"))
 
 
+def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """`distinct`, one row per `fingerprint`, with the `component` of each: the smallest fingerprint linked to it."""
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    return (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id` of every row of `docs`.
 
@@ -143,9 +152,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    grouped = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("component", F.coalesce("component", "fingerprint")))
+    grouped = _with_components(distinct, max_distance)
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     return (prints.join(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One row of `docs` of each group of near-duplicates: the one with the smallest `doc_id`, null coming last.
+
+    Rows that share an id, or have none, are told apart by a hash of all their columns, so texts that are
+    no near-duplicates stay whatever their ids are.
+    """
+    # a null adds nothing to the hash, so each column's flag goes before it
+    rows = docs.withColumn("_row", F.xxhash64(*(x for c in docs.columns for x in (F.col(c).isNull(), F.col(c)))))
+    prints = stored(fingerprints(rows, shingle_words, ("_row",)), "fingerprints")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    firsts = (_with_components(distinct, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+              .select(F.col("first.doc_id").alias("_first_id"), F.col("first._row").alias("_first_row")))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_row") == F.col("_first_row"))
+    return rows.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "_row"]).select(*docs.columns)

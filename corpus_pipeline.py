@@ -29,10 +29,7 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(*docs.columns))
+    return simhash.first_of_each_group(docs, shingle_words=3, max_distance=3)
 
 
 def even_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ def test_stages_keep_one_of_each_text(spark, tmp_path):
     assert found.filter("n_tokens = 0 or n_tokens * 4 <> octet_length(ids)").isEmpty()
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(5))
+    docs = spark.createDataFrame([(None, a), (None, b), (1, c), (1, d), (2, d), (None, d), (3, e), (3, e), (None, None)],
+                                 "doc_id long, text string")
+    found = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert Counter(map(tuple, found)) == Counter([(None, a), (None, b), (1, c), (1, d), (3, e), (None, None)])
+
+
 def test_mixing_keeps_every_document(spark):
     rng = random.Random(7)
     words = {lang: ["".join(rng.choices("abcdefghijkl", k=rng.randint(2, 9))) for _ in range(300)] for lang in ("xx", "yy")}
