@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, repeats, simhash, token_files
+from barstats.llm.ngrams import ngram_counts
 from barstats.llm.words import distinct_words
 from barstats.sources.tables import new_work_dir
 
@@ -173,6 +174,14 @@ def test_language_of_unseen_texts(spark, docs, nothing):
     assert {r.lang_pred for r in languages.identify(docs, languages.fit_languages(nothing)).collect()} == {"und"}
 
 
+def test_letters_that_stand_alone_count(docs):
+    texts = ["A", "x = 5", "a b c", "水", "1 2", "", None, "é"]
+    counts, _ = next(ngram_counts(texts))
+    assert counts.sum(axis=1).tolist() == [1, 1, 3, 1, 0, 0, 0, 1]
+    names, _, _ = languages.fit_languages(docs).predict(texts)
+    assert [name == "und" for name in names] == [False, False, False, False, True, True, True, False]
+
+
 def test_quality_of_unseen_texts(spark, nothing):
     rng = random.Random(9)
     good = lambda: "\n".join(sentence(rng, "en", 15) for _ in range(4))
