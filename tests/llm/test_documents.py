@@ -174,6 +174,20 @@ def test_language_of_unseen_texts(spark, docs, nothing):
     assert {r.lang_pred for r in languages.identify(docs, languages.fit_languages(nothing)).collect()} == {"und"}
 
 
+def test_texts_of_no_known_language_are_rejected(spark):
+    rng = random.Random(12)
+    # languages of the same letters, so that texts of one have n-grams of the others
+    made = {lang: ["".join(rng.choices("abcdefghijkl", k=rng.randint(2, 8))) for _ in range(200)] for lang in ("xx", "yy", "zz")}
+    text = lambda lang: " ".join(rng.choices(made[lang], k=rng.choice((1, 3, 10, 30, 100, 300))))
+    table = lambda langs, n: spark.createDataFrame([(k, text(x), x) for k, x in enumerate(langs * n)], "doc_id long, text string, lang string")
+    labelled = table(["xx", "yy"], 200).localCheckpoint()
+    model = languages.fit_languages(labelled)
+    # no labelled text is farther from its language than the limit
+    assert languages.identify(labelled, model).filter("rejected").isEmpty()
+    found = languages.identify(table(["xx", "yy", "zz"], 100), model).filter("length(text) > 100")
+    assert found.filter("rejected <> (lang = 'zz')").isEmpty()
+
+
 def test_letters_that_stand_alone_count(docs):
     texts = ["A", "x = 5", "a b c", "水", "1 2", "", None, "é"]
     counts, _ = next(ngram_counts(texts))
