@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from barstats.llm.tables import map_batches
 from barstats.llm.words import LETTER, NUMBER, SPACE, character_classes, distinct_words
 
-#: Documents of each label that are learned from, and the most lines of one of them.
+#: Documents of each label that are learned from.
 FITTED_DOCUMENTS = 1_000
-FITTED_LINES = 500
+#: Longer documents are learned from as several chains of this many lines, since a chain is walked line by line.
+#: All lines of such a document together weigh as much as one chain, so that it does not outweigh the others.
+CHAIN_LINES = 500
 STEPS, STEP_SIZE, SHRINKAGE = 150, 0.1, 1e-3
 SHARES = 7
 #: Texts scored at once.
@@ -63,11 +65,13 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate([own, before, after, np.ones((len(own), 1))], axis=1), lengths, counts
 
 
-def chain_marginals(evidence: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def chain_marginals(evidence: np.ndarray, counts: np.ndarray, steps: np.ndarray,
+                    weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, float]:
     """Each line's chance of being good, the expected count of each step, and the summed log partition.
 
     evidence: log odds of good for each line; counts: lines of each chain; steps: log weight of going
-    from bad or good (row) to bad or good (column).  All chains advance together, line by line.
+    from bad or good (row) to bad or good (column); weights: how much the step to each line counts, by
+    default 1.  All chains advance together, line by line.
     """
     order = np.argsort(-counts, kind="stable")
     starts, sizes = (np.cumsum(counts) - counts)[order], counts[order]
@@ -98,7 +102,8 @@ def chain_marginals(evidence: np.ndarray, counts: np.ndarray, steps: np.ndarray)
         later = np.flatnonzero(first)
         joint = forward[later - 1][:, :, None] + steps + (local[later] + backward[later])[:, None, :]
         joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
-        expected = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        joint /= joint.sum(axis=(1, 2), keepdims=True)
+        expected = joint.sum(axis=0) if weights is None else np.tensordot(weights[later], joint, 1)
     return np.exp(both[:, 1]), expected, log_z
 
 
@@ -126,7 +131,8 @@ class LineModel:
 def fit_lines(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> LineModel:
     """Learn from `doc_id`, `text` and `quality` (0 or 1): a document's lines carry its label.
 
-    Other labels and null texts teach nothing.  Without any labelled line every score is 0.5.
+    All lines of up to `fitted_documents` documents of each label are learned from; their evidence is held in
+    memory at once.  Other labels and null texts teach nothing.  Without any labelled line every score is 0.5.
     """
     rows = labelled.select("doc_id", "text", "quality").filter("quality in (0, 1) and text is not null")
     place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -137,10 +143,10 @@ def fit_lines(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) ->
     def evidence(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, _, counts = line_features(batch.column("text").to_pylist())
         ends = np.cumsum(counts)
+        features = features.astype("<f4")
         return pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "lines": counts,
-            "features": pa.array([features[e - min(n, FITTED_LINES) : e].astype("<f4").tobytes()
-                                  for e, n in zip(ends, counts, strict=True)], pa.binary())})
+            "features": pa.array([features[e - n : e].tobytes() for e, n in zip(ends, counts, strict=True)], pa.binary())})
 
     kinds = dict(rows.dtypes)
     found = map_batches(sample, evidence, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, lines long, features binary",
@@ -151,22 +157,27 @@ def fit_lines(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) ->
     if not len(found):
         return LineModel(np.zeros(width), np.ones(width), np.zeros(width), np.zeros((2, 2)), 0.5)
     features = np.frombuffer(b"".join(found.features), "<f4").reshape(-1, width).astype(float)
-    counts = np.minimum(found.lines.to_numpy(), FITTED_LINES)
-    return _fit(features, counts, found.quality.to_numpy(int), base)
-
-
-def _fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, blank_score: float) -> LineModel:
-    """Adam on the conditional likelihood of the line labels, each document weighing the same."""
-    means, scales = features.mean(axis=0), features.std(axis=0) + 1e-3
+    lines = found.lines.to_numpy()
+    chains = -(-lines // CHAIN_LINES)
+    counts = np.full(chains.sum(), CHAIN_LINES)
+    counts[np.cumsum(chains) - 1] = lines - (chains - 1) * CHAIN_LINES
+    weights = np.repeat(np.minimum(CHAIN_LINES / lines, 1), lines)
+    return _fit(features, counts, np.repeat(found.quality.to_numpy(int), chains), weights / weights.sum(), base)
+
+
+def _fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, weights: np.ndarray, blank_score: float) -> LineModel:
+    """Adam on the conditional likelihood of the line labels; counts and labels are those of the chains, weights of the lines."""
+    means = weights @ features
+    scales = np.sqrt(weights @ (features - means) ** 2) + 1e-3
     means[-1], scales[-1] = 0, 1
     x, target = (features - means) / scales, np.repeat(labels, counts).astype(float)
-    pairs = np.zeros((2, 2))
-    for label in (0, 1):
-        pairs[label, label] = (counts[labels == label] - 1).sum()
+    later = np.ones(len(x), bool)
+    later[np.cumsum(counts) - counts] = False
+    pairs = np.diag([weights[later & (target == label)].sum() for label in (0, 1)])
     value, speed, size = np.zeros(x.shape[1] + 4), np.zeros(x.shape[1] + 4), np.zeros(x.shape[1] + 4)
     for step in range(1, STEPS + 1):
-        good, expected, _ = chain_marginals(x @ value[:-4], counts, value[-4:].reshape(2, 2))
-        slope = np.append((target - good) @ x, (pairs - expected).ravel()) / len(x) - SHRINKAGE * value
+        good, expected, _ = chain_marginals(x @ value[:-4], counts, value[-4:].reshape(2, 2), weights)
+        slope = np.append((weights * (target - good)) @ x, (pairs - expected).ravel()) - SHRINKAGE * value
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope**2
         value = value + STEP_SIZE * speed / (1 - 0.9**step) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
     return LineModel(means, scales, value[:-4], value[-4:].reshape(2, 2), blank_score)

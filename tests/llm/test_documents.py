@@ -210,6 +210,18 @@ def test_quality_of_unseen_texts(spark, nothing):
     assert line_quality.score_quality(blank, untaught).filter("score <> 0.5").isEmpty()
 
 
+def test_quality_learns_from_all_lines_of_long_texts(spark):
+    rng = random.Random(10)
+    clean = lambda n: [sentence(rng, "en", 12) for _ in range(n)]
+    # made up for the test: only the first lines of the bad texts are noise
+    noise = lambda n: [x.upper().replace(" ", "!! ") for x in clean(n)]
+    texts = [(clean(1_200), 1) if k % 2 else (noise(700) + clean(500), 0) for k in range(8)]
+    model = line_quality.fit_lines(spark.createDataFrame(
+        [(k, "\n".join(lines), label) for k, (lines, label) in enumerate(texts)], "doc_id long, text string, quality int"))
+    bad, good = model.score(["\n".join(noise(5)), "\n".join(clean(5))])
+    assert bad < 0.1 and good > 0.6
+
+
 def test_chain_marginals_match_all_labellings():
     evidence, steps = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.2, -0.4], [0.1, 0.9]])
     weights = np.zeros((2, 2, 2))
