@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, nearest, repeats, simhash, token_files, vector_links
+from barstats.llm import (alignment, bpe, languages, line_dedup, line_quality, mixing, nearest, ranked_search, repeats, simhash,
+                          token_files, url_rules, vector_links)
 from barstats.llm.tables import map_batches, read_table
 from barstats.sources.tables import new_work_dir
 
@@ -119,3 +120,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of 200 that occur more than once."""
     found = repeats.remove_repeats(read_table(spark, folder, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    index = ranked_search.index_documents(read_table(spark, folder, "documents"))
+    return ranked_search.rank_documents(index, read_table(spark, folder, "benchmark"), k=20)
+
+
+#: What is kept and what is left out of the web pages.
+PAGE_RULES = (
+    url_rules.Rule("allow", "org", "/"),
+    url_rules.Rule("block", "example.org", "/es/"),
+    url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"),
+    url_rules.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or through the other URLs of the same page."""
+    pages = read_table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, url_rules.page_links(pages), PAGE_RULES)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual the links between them are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_documents(read_table(spark, folder, "documents"), tokenizer_file(), pieces)[0]
