@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -80,41 +80,56 @@ def written_ids(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class WordIds:
-    """Encodes words, each only once while it is remembered."""
+    """Ids of words, which are encoded only once while they are remembered.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], value: Callable[[list[int]], bytes]) -> None:
-        self.encode, self.value, self.seen = encode, value, {}
+    values: bytes of the tokenizer's pieces, as `piece_table` returns them.
+    """
 
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all words end to end, each word's count of ids, and whether they give back its bytes."""
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], values: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        self.encode, self.values = encode, values
+        self.forget()
+
+    def forget(self) -> None:
+        self.seen: dict[str, int] = {}
+        self.ids, self.sizes, self.right = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def learn(self, words: list[str]) -> None:
+        found = self.encode(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+        flat, offsets, lengths = self.values
+        data = gather(flat, offsets[ids], lengths[ids]).tobytes()
+        ends = np.append(0, np.cumsum(lengths[ids]))[np.append(0, np.cumsum(sizes))].tolist()
+        right = np.fromiter((data[a:b] == w.encode() for w, (a, b) in zip(words, pairwise(ends), strict=True)), bool, len(words))
+        self.seen.update(zip(words, range(len(self.seen), len(self.seen) + len(words)), strict=True))
+        self.ids, self.sizes, self.right = (np.append(old, new) for old, new in (
+            (self.ids, ids), (self.sizes, sizes), (self.right, right)))
+
+    def sequence(self, distinct: list[str], numbers: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of texts end to end, each text's count of them, and whether they give back its bytes.
+
+        numbers: the place in `distinct` of every word of the texts; per_text: each text's count of words.
+        """
         if len(self.seen) > SEEN_WORDS:
-            self.seen.clear()
-        new = [w for w in words if w not in self.seen]
-        for word, ids in zip(new, self.encode(new), strict=True):
-            self.seen[word] = np.array(ids, np.int64), self.value(ids) == word.encode()
-        found = [self.seen[w] for w in words]
-        return (np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in found)]), np.array([len(ids) for ids, _ in found], np.int64),
-                np.array([right for _, right in found], bool))
+            self.forget()
+        self.learn([w for w in distinct if w not in self.seen])
+        places = np.fromiter(map(self.seen.__getitem__, distinct), np.int64, len(distinct))[numbers]
+        sizes, ends = self.sizes[places], np.append(0, np.cumsum(per_text))
+        counts = np.append(0, np.cumsum(sizes))[ends]
+        wrong = np.append(0, np.cumsum(~self.right[places]))[ends]
+        return gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[places], sizes), np.diff(counts), np.diff(wrong) == 0
 
 
 def _a_words(path: str) -> WordIds:
-    flat, offsets, lengths = piece_table(path)
-    return WordIds(lambda words: encode_words(words, path), lambda ids: gather(flat, offsets[ids], lengths[ids]).tobytes())
+    return WordIds(lambda words: encode_words(words, path), piece_table(path))
 
 
 def _b_words(path: str) -> WordIds:
     model, values = load_pieces(path), piece_bytes(path)
+    lengths = np.array([len(x) for x in values])
     # the model puts a blank before every text, which here is the word's own first one
-    return WordIds(lambda words: model.encode([w[1:] for w in words], num_threads=1), lambda ids: b"".join([values[k] for k in ids]))
-
-
-def _sequence(words: WordIds, distinct: list[str], numbers: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of texts end to end, each text's count of them, and whether they give back its bytes."""
-    flat, sizes, right = words(distinct)
-    ends = np.append(0, np.cumsum(per_text))
-    counts = np.append(0, np.cumsum(sizes[numbers]))[ends]
-    wrong = np.append(0, np.cumsum(~right[numbers]))[ends]
-    return gather(flat, (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]), np.diff(counts), np.diff(wrong) == 0
+    return WordIds(lambda words: model.encode([w[1:] for w in words], num_threads=1),
+                   (np.frombuffer(b"".join(values), np.uint8), np.cumsum(lengths) - lengths, lengths))
 
 
 def text_parts(text: str) -> list[str]:
@@ -134,12 +149,12 @@ class Aligned:
 
     def __init__(self, parts: list[str], a_words: WordIds, b_words: WordIds, a_lengths: np.ndarray, b_lengths: np.ndarray) -> None:
         words, numbers, per_part = distinct_words(parts)
-        a, self.n_a, right_a = _sequence(a_words, words, numbers, per_part)
+        a, self.n_a, right_a = a_words.sequence(words, numbers, per_part)
         split = [_BLANK_WORD.findall(p) for p in parts]
         every = np.empty(sum(map(len, split)), object)
         every[:] = [w for own in split for w in own]
         numbers, words = pd.factorize(every)
-        b, self.n_b, right_b = _sequence(b_words, list(words), numbers, np.array([len(own) for own in split], np.int64))
+        b, self.n_b, right_b = b_words.sequence(list(words), numbers, np.array([len(own) for own in split], np.int64))
         self.usable = right_a & right_b
         self.a, self.b = _kept(a, self.n_a, self.usable), _kept(b, self.n_b, self.usable)
         self.n_a, self.n_b = self.n_a * self.usable, self.n_b * self.usable
