@@ -30,10 +30,10 @@ from barstats.llm.tables import by_size, stored
 
 QGRAM = 40
 #: Bytes hashed at once; longer texts are cut into parts that share the windows' overlap.
-PART_BYTES = 2_000_000
+PART_BYTES = 500_000
 #: Different contexts of one bucket that a task refines, and bytes that it refines together.
 CROWDED = 5_000
-REFINED_BYTES = 8_000_000
+REFINED_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
