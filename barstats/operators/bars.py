@@ -80,18 +80,26 @@ def _bar_aggregates() -> list[Column]:
     ]
 
 
-def hourly_bars(seconds: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def with_hour_start(seconds: DataFrame) -> DataFrame:
+    """Second bars with the start of their hour, which stays as it is where it is already there."""
+    if "hour_start_at" in seconds.columns:
+        return seconds
+    return seconds.withColumn("hour_start_at", hour_start(F.col("event_at")))
+
+
+def hourly_bars(seconds: DataFrame, keys: Sequence[str] = ("symbol",), extra: Sequence[Column] = (),
+                extra_names: Sequence[str] = ()) -> DataFrame:
     """Sparse hourly bars per pair: empty hours get no row.
 
     Open is the open of the earliest second and close the close of the latest, whatever
     the input order.  ``observed_seconds`` counts rows, not distinct seconds.  The flags
     say whether the first and last observed seconds are exactly the hour's first
     (``:00:00``) and last (``:59:59``) second.  Rows without a time form one extra bar per
-    pair with NULL date, hour, times and flags.
+    pair with NULL date, hour, times and flags.  ``extra`` aggregates of the hour's seconds are
+    returned as further columns, named by ``extra_names``.
     """
-    start = hour_start(F.col("event_at"))
-    bars = seconds.withColumn("hour_start_at", start) \
-        .groupBy(*keys, "hour_start_at").agg(*_bar_aggregates())
+    bars = with_hour_start(seconds).groupBy(*keys, "hour_start_at") \
+        .agg(*_bar_aggregates(), *[column.alias(name) for column, name in zip(extra, extra_names, strict=True)])
     trade_date = F.to_date("hour_start_at")
     hour_of_day = F.hour("hour_start_at")
     return bars.select(
@@ -104,6 +112,7 @@ def hourly_bars(seconds: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFr
         (F.col("first_observed_second_at") == F.col("hour_start_at")).alias("has_open_boundary"),
         (F.col("last_observed_second_at") == last_second_of(F.col("hour_start_at"), 3600))
         .alias("has_close_boundary"),
+        *extra_names,
     )
 
 

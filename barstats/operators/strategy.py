@@ -139,12 +139,15 @@ SUMMARY_COLUMNS = (
 )
 
 
-def strategy_by_hour(trades: DataFrame, report_decimals: int | Column = 4,
-                     keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Compounded return, mean, deviation, drawdown, loss from start and worst day per series."""
+def strategy_by_hour(trades: DataFrame, report_decimals: int | Column = 4, keys: Sequence[str] = ("symbol",),
+                     extra: Sequence[Column] = (), extra_names: Sequence[str] = ()) -> DataFrame:
+    """Compounded return, mean, deviation, drawdown, loss from start and worst day per series.
+
+    ``extra`` aggregates over the series' trades follow under ``extra_names``.
+    """
     curve = equity_curve(trades, report_decimals, keys)
     drawdowns = equity_drawdown_curve(curve, report_decimals, keys)
-    return summarize_series(drawdowns, report_decimals, keys).select(*keys, *SUMMARY_COLUMNS)
+    return summarize_series(drawdowns, report_decimals, keys, extra).select(*keys, *SUMMARY_COLUMNS, *extra_names)
 
 
 def windowed_statistics(trades: DataFrame, start_date: Column | str | None,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barstats.operators import bars as bar_ops
-from barstats.operators import quality, reports, stats
+from barstats.operators import backtests, gaps, open_positions, quality, reports, stats
 from barstats.plans.build import (
     FEED_PERIOD_END,
     FEED_PERIOD_START,
@@ -147,6 +147,45 @@ def volume_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.volume_profile(build.bars, build.summary)
 
 
+def gapless_hourly_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return gaps.gapless_hourly_bars(FeedBuild(spark, feed_dir).bars)
+
+
+def feed_outages(spark: SparkSession, feed_dir: str, min_minutes: int = 15) -> DataFrame:
+    # the seconds are read along three branches, so they are stored rather than landed three times
+    return gaps.feed_outages(tables.cut_lineage(FeedBuild(spark, feed_dir).seconds.select("symbol", "event_at")), min_minutes)
+
+
+# backtests ------------------------------------------------------------------------------
+
+def open_position_drawdown(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return open_positions.open_position_drawdown(FeedBuild(spark, feed_dir).seconds)
+
+
+def stop_loss_backtest(spark: SparkSession, feed_dir: str,
+                       limits: tuple[int, ...] = open_positions.LOSS_LIMITS) -> DataFrame:
+    return open_positions.stop_loss_backtest(FeedBuild(spark, feed_dir).seconds, limits)
+
+
+def walk_forward_backtest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return backtests.walk_forward_backtest(FeedBuild(spark, feed_dir).with_stored_bars().trades)
+
+
+def portfolio_backtest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    build = FeedBuild(spark, feed_dir).with_stored_bars()
+    return backtests.portfolio_backtest(build.trades, backtests.walk_forward_backtest(build.trades), build.pairs)
+
+
+def holding_window_search(spark: SparkSession, feed_dir: str, fee_basis_points: int = 0,
+                          report_decimals: int = 4) -> DataFrame:
+    return backtests.holding_window_search(FeedBuild(spark, feed_dir).bars, fee_basis_points, report_decimals)
+
+
+def buy_and_hold_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
+    build = FeedBuild(spark, feed_dir).with_stored_bars()
+    return backtests.buy_and_hold_comparison(build.bars, build.trades)
+
+
 # statistics -----------------------------------------------------------------------------
 
 def daily_return_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
