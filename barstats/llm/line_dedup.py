@@ -107,7 +107,9 @@ class LinkedLines:
             shared[own] = 1
             shared = np.add.reduceat(shared[self.shingles[: self.ends[n]]], self.ends[:n])
             together = np.diff(self.ends[: n + 1]) + len(own) - shared
-            found = np.unique(self.groups[:n][shared >= self.similarity * together])
+            similar = shared >= self.similarity * together
+            if similar.any():
+                found = np.unique(self.groups[:n][similar])
         if held:
             if n == len(self.groups):
                 self.ends, self.groups = np.resize(self.ends, 2 * n + 1), np.resize(self.groups, 2 * n)
@@ -116,31 +118,39 @@ class LinkedLines:
                 self.shingles = np.resize(self.shingles, 2 * end)
             self.shingles[self.ends[n] : end], self.ends[n + 1], self.groups[n] = own, end, n
             self.lines.append(line)
-            self.groups[:n][np.isin(self.groups[:n], found)] = n
+            if len(found):
+                self.groups[:n][np.isin(self.groups[:n], found)] = n
         return [(line, self.lines[group]) for group in found]
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
-    """`doc_id` and `position` of every line that nearly equals an earlier one.
-
-    Lines are compared without the white space around them.  Null and empty texts have no lines.
-    """
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(with_lines: bool):
+    """Places of all lines that are not blank; with_lines: also their hashes and the lines."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", BATCH_CHARS):
-            ids, positions, lines = [], [], []
+            rows, positions, lines = [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for position, line in enumerate((text or "").split("\n")):
                     if line := line.strip():
-                        ids.append(row)
+                        rows.append(row)
                         positions.append(position)
-                        lines.append(line)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id").take(pa.array(ids, pa.int64())), "position": pa.array(positions, pa.int32()),
-                "key": pa.array([xxhash.xxh3_128_digest(x.encode()) for x in lines], pa.binary()),
-                "line": pa.array(lines, pa.string())})
+                        if with_lines:
+                            lines.append(line)
+            found = {"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())), "position": pa.array(positions, pa.int32())}
+            if with_lines:
+                found |= {"key": pa.array([xxhash.xxh3_128_digest(x.encode()) for x in lines], pa.binary()), "line": pa.array(lines, pa.string())}
+            yield pa.RecordBatch.from_pydict(found)
+
+    return split
 
+
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
+    """`doc_id` and `position` of every line that nearly equals an earlier one.
+
+    Lines are compared without the white space around them.  Null and empty texts have no lines.
+    """
     kind = dict(docs.dtypes)["doc_id"]
-    lines = docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, position int, key binary, line string")
+    texts = docs.select("doc_id", "text")
+    lines = texts.mapInArrow(_split(with_lines=True), f"doc_id {kind}, position int, key binary, line string")
     # the stored numbers stand for the keys from here on, as they take less room in shuffles
     distinct = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.first("line").alias("line"))
                       .select(F.monotonically_increasing_id().alias("number"), "at", "line"), "distinct_lines")
@@ -148,7 +158,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines:
     firsts = (distinct.select("number", "at").join(groups.withColumnRenamed("node", "number"), "number", "left")
               .groupBy(F.coalesce("component", "number").alias("component")).agg(F.min("at").alias("at")))
     # null ids match each other: a null sorts first, so such a line is the first of its group
-    return lines.select("doc_id", "position").join(
+    return texts.mapInArrow(_split(with_lines=False), f"doc_id {kind}, position int").join(
         firsts.select(F.col("at.doc_id").alias("first_id"), F.col("at.position").alias("first_position")),
         F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("position") == F.col("first_position")), "left_anti")
 
@@ -166,7 +176,7 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
                 "number": np.repeat(batch.column("number").to_numpy(), BANDS),
                 "band": folded.ravel().view(np.int64)})
 
-    bands = distinct.mapInArrow(banded, "number long, band long")
+    bands = stored(distinct.mapInArrow(banded, "number long, band long"), "line_bands")
     shared = stored(bands.groupBy("band").count().filter("count > 1").select("band"), "shared_bands")
     members = stored(bands.join(shared, "band"), "bucket_members")
     # buckets with the same lines have the same count and hashes, and one of them is enough
