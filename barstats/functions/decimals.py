@@ -25,6 +25,8 @@ PRICE = DecimalType(18, 8)
 SECOND_VOLUME = DecimalType(28, 8)
 HOUR_VOLUME = DecimalType(38, 8)
 MAX_REPORT_DECIMALS = 8
+# The largest number of places reported for a written number, e.g. for ``0e-9999999999``.
+MOST_PLACES = 2**31 - 1
 
 
 INTEGER_CHARACTERS = "0123456789+-"
@@ -70,7 +72,8 @@ def integer_text_problem(text: Column) -> Column:
 def written_scale(text: Column) -> Column:
     """Decimal places a number is written with: digits after the point minus the exponent.
 
-    Trailing zeros count, a negative result counts as 0, and NULL text gives NULL.
+    Trailing zeros count, a negative result counts as 0, one above ``MOST_PLACES`` as that,
+    and NULL text gives NULL.
     ``1.5e-05`` has scale 6 and ``42013.50000000`` has scale 8.  Valid text only.  Text
     without an exponent (nearly every line) takes the short branch.
     """
@@ -82,10 +85,12 @@ def written_scale(text: Column) -> Column:
     mantissa = F.substring(lowered, F.lit(1), e_at - 1)
     mantissa_point = F.instr(mantissa, ".")
     fraction_digits = F.when(mantissa_point > 0, F.length(mantissa) - mantissa_point).otherwise(F.lit(0))
-    exponent = F.substring(lowered, e_at + 1, F.lit(64)).try_cast("int")
+    written = F.substring(lowered, e_at + 1, F.lit(64)).try_cast("decimal(38,0)")
+    exponent = F.least(F.greatest(written, F.lit(-MOST_PLACES)), F.lit(MOST_PLACES)).cast("bigint")
+    places = F.least(F.greatest(F.lit(0), fraction_digits - exponent), F.lit(MOST_PLACES)).cast("int")
     return (F.when(text.isNull(), F.lit(None).cast("int"))
             .when(~text.rlike("[eE]"), plain)
-            .otherwise(F.greatest(F.lit(0), fraction_digits - exponent)))
+            .otherwise(places))
 
 
 def round_half_up(value: Column, decimals: int | Column, precision: int = 18) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,11 +101,13 @@ def source_trust_flags() -> dict[str, Column]:
     """The four trust checks of a landed line; a flag with a NULL operand is false.
 
     The quote-to-base ratio is compared in ``decimal(24,10)`` (14 places after the
-    division); a value too wide for that falls back to a double comparison.
+    division); values that this type does not hold exactly are compared as doubles.
     """
-    narrow = [F.col(name).try_cast("decimal(24,10)") for name in ("volume", "quote_asset_volume", "low", "high")]
-    exact = _ratio_outside(*narrow, F.lit(TRUST_TOLERANCE).cast("decimal(7,6)"))
-    wide = [F.col(name).cast("double") for name in ("volume", "quote_asset_volume", "low", "high")]
+    operands = ("volume", "quote_asset_volume", "low", "high")
+    narrow = [F.col(name).try_cast("decimal(24,10)") for name in operands]
+    held = reduce(and_, [short == F.col(name) for short, name in zip(narrow, operands, strict=True)])
+    exact = F.when(held, _ratio_outside(*narrow, F.lit(TRUST_TOLERANCE).cast("decimal(7,6)")))
+    wide = [F.col(name).cast("double") for name in operands]
     approximate = _ratio_outside(*wide, F.lit(float(TRUST_TOLERANCE)))
     flags = {
         "taker_base_over_volume": F.col("taker_buy_base_asset_volume") > F.col("volume"),

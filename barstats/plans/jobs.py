@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barstats.operators import bars as bar_ops
-from barstats.operators import backtests, gaps, open_positions, quality, reports, stats
+from barstats.operators import backtests, currencies, gaps, open_positions, quality, reports, stats
 from barstats.plans.build import (
     FEED_PERIOD_END,
     FEED_PERIOD_START,
@@ -186,6 +186,13 @@ def buy_and_hold_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
     return backtests.buy_and_hold_comparison(build.bars, build.trades)
 
 
+def common_currency_ranking(spark: SparkSession, feed_dir: str, currency: str = "USDQ") -> DataFrame:
+    """Also writes the pairs that no rate is known for as a table."""
+    build = FeedBuild(spark, feed_dir).with_stored_bars(store_seconds=True)
+    tables.publish_table(currencies.symbols_without_rate(build.pairs, currency), MARTS_LAYER, "symbols_without_rate")
+    return currencies.common_currency_ranking(build.trades, build.seconds, build.pairs, currency)
+
+
 # statistics -----------------------------------------------------------------------------
 
 def daily_return_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -24,13 +25,14 @@ from barstats.operators import quality, reports
 from barstats.operators import strategy as strategy_ops
 from barstats.plans import jobs
 from barstats.plans.build import INTERMEDIATE_LAYER, MARTS_LAYER, RAW_LAYER, FeedBuild
-from barstats.sources import landing, tables
+from barstats.sources import csv_files, landing, tables
 
 # The scenario rules as one SQL statement, for cross-checking scenario_rule_checks.
 SCENARIO_RULE_CHECKS_SQL = (Path(__file__).parent / "scenario_rule_checks.sql").read_text()
 
 LANDED_TABLE = "kline_landed"
 REJECTED_TABLE = "kline_rejected"
+CSV_TABLE = "kline_csv"
 QUALITY_TABLE = "quality_report"
 # Bumped whenever a landing rule changes, so targets named after a feed are landed afresh.
 LANDING_RULES_VERSION = 1
@@ -231,10 +233,14 @@ def publish_layer_tables(spark: SparkSession, feed_dir: str, layer: str | None =
     hourly = jobs.publish_hourly_bars(build, hourly_layer)
     summary = tables.publish_table(
         FeedBuild(spark, feed_dir, overrides={"bars": hourly}).summary, summary_layer, jobs.SUMMARY_TABLE)
-    counted = hourly.select(F.lit(hourly_layer).alias("layer"), F.lit(jobs.HOURLY_TABLE).alias("table_name")) \
-        .unionByName(summary.select(F.lit(summary_layer).alias("layer"),
-                                    F.lit(jobs.SUMMARY_TABLE).alias("table_name")))
-    return counted.groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return _row_count(hourly, hourly_layer, jobs.HOURLY_TABLE) \
+        .unionByName(_row_count(summary, summary_layer, jobs.SUMMARY_TABLE))
+
+
+def _row_count(table: DataFrame, layer: str, name: str) -> DataFrame:
+    """One row, also for a table without rows."""
+    return table.agg(F.count(F.lit(1)).alias("row_count")) \
+        .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
 
 
 def build_and_answer(spark: SparkSession, feed_dir: str, target: str | None = None,
@@ -244,24 +250,64 @@ def build_and_answer(spark: SparkSession, feed_dir: str, target: str | None = No
     Returns no answers when an error rule fails; the quality report is written first.
     """
     layer, name = _split_target(target or f"{RAW_LAYER}.{feed_target_name('kline_landed_build', feed_dir)}")
-    source = FeedBuild(spark, feed_dir)
-    landed = land_into_empty(source, layer, name)
-    build = FeedBuild(spark, feed_dir, fee_basis_points, report_decimals, overrides={"landed": landed})
+    landed = land_into_empty(FeedBuild(spark, feed_dir), layer, name)
+    summary, report = build_layers(FeedBuild(spark, feed_dir, fee_basis_points, report_decimals, overrides={"landed": landed}))
+    return answers_if_passed(summary, report, report_decimals)
+
+
+def build_layers(build: FeedBuild) -> tuple[DataFrame, DataFrame]:
+    """Store the hourly bars, the strategy summary and the quality report of landed rows; returns the last two."""
     tables.publish_view(build.seconds, jobs.SECOND_BARS_VIEW)
     hourly = jobs.publish_hourly_bars(build)
-    stored = FeedBuild(spark, feed_dir, fee_basis_points, report_decimals,
-                       overrides={"landed": landed, "bars": hourly})
+    stored = replace(build, overrides={**build.overrides, "bars": hourly})
     summary = jobs.publish_summary(stored)
-    checked = FeedBuild(spark, feed_dir, fee_basis_points, report_decimals,
-                        overrides={"landed": landed, "bars": hourly})
     report = tables.publish_table(
-        quality.quality_report(landed, checked.seconds, hourly, checked.trades, checked.curve, summary),
+        quality.quality_report(stored.landed, stored.seconds, hourly, stored.trades, stored.curve, summary),
         MARTS_LAYER, QUALITY_TABLE)
+    return summary, report
+
+
+def answers_if_passed(summary: DataFrame, report: DataFrame, report_decimals: int) -> DataFrame:
+    """The answers to Q1 and Q2; none when an error rule failed."""
     if not quality.failed_error_rules(report).isEmpty():
-        return spark.createDataFrame([], reports_answer_schema(report_decimals))
+        return summary.sparkSession.createDataFrame([], reports_answer_schema(report_decimals))
     return reports.strategy_answers(summary)
 
 
+def land_csv_files(spark: SparkSession, folder: str, files: DataFrame, target: str = f"{RAW_LAYER}.{CSV_TABLE}") -> DataFrame:
+    """Land every CSV file of a folder (full refresh), partitioned by month; returns the landed table.
+
+    files: the manifest, which gives the pair and arrival of each file by its name.  Beside the target
+    stand its reports: `_headers` (each file's first line and whether it is the expected one), `_rejected`
+    (lines with their reason) and `_counts`.
+    """
+    layer, name = _split_target(target)
+    text = csv_files.stored_text(spark, folder)
+    headers = tables.stored(csv_files.first_lines(text), "csv_headers")
+    tables.publish_table(landing.check_file_headers(headers), layer, f"{name}_headers")
+    landed, rejected = landing.land_classified(csv_files.classified_lines(text, headers, files))
+    quarantined = tables.publish_table(rejected, layer, f"{name}_rejected")
+    stored = tables.publish_table(landed, layer, name, partition_by=("month",))
+    tables.publish_table(loaded_counts(stored, quarantined), layer, f"{name}_counts")
+    return stored
+
+
+def answers_from_csv(spark: SparkSession, folder: str, files: DataFrame, target: str, fee_basis_points: int = 0,
+                     report_decimals: int = 4, stop_on_failure: bool = True) -> DataFrame:
+    """From a folder of CSV files to the answers to Q1 and Q2, with the number of data rules that failed.
+
+    The files are landed only if the target is missing or empty.  With ``stop_on_failure`` there are no
+    answers when an error rule fails; the quality report is written first.
+    """
+    layer, name = _split_target(target)
+    if not target_has_rows(spark, layer, name):
+        land_csv_files(spark, folder, files, target)
+    landed = tables.read_table(spark, layer, name)
+    summary, report = build_layers(FeedBuild(spark, folder, fee_basis_points, report_decimals, overrides={"landed": landed}))
+    answers = answers_if_passed(summary, report, report_decimals) if stop_on_failure else reports.strategy_answers(summary)
+    return answers.withColumn("failed_rules", F.lit(report.filter(F.col("status") == "fail").count()).cast(IntegerType()))
+
+
 def reports_answer_schema(report_decimals: int) -> StructType:
     return StructType([
         StructField("symbol", StringType()),

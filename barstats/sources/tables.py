@@ -47,8 +47,24 @@ def publish_table(df: DataFrame, layer: str, name: str, partition_by: tuple[str,
     return spark.table(qualified(layer, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder is there, on any storage that Spark reads; other faults are raised."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
-    return spark.catalog.tableExists(qualified(layer, name))
+    """Whether the table is in the catalog or was completely written by an earlier session, which is then added to it."""
+    if spark.catalog.tableExists(qualified(layer, name)):
+        return True
+    location = table_location(spark, layer, name)
+    if not path_exists(spark, f"{location}/_SUCCESS"):
+        return False
+    ensure_layer(spark, layer)
+    spark.catalog.createTable(qualified(layer, name), path=location, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(qualified(layer, name))):
+        spark.catalog.recoverPartitions(qualified(layer, name))
+    return True
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
@@ -77,6 +93,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/barstats/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back: later steps read only the columns they need."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder so later steps start from stored rows."""
     checkpoint_root(df.sparkSession)

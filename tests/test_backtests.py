@@ -10,8 +10,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from barstats.operators import backtests, bars, gaps, open_positions, reports, strategy
-from tests.helpers import D
+from barstats.operators import backtests, bars, currencies, gaps, open_positions, reports, strategy
+from helpers import D
 
 PLACES = Decimal("0.0001")
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
@@ -223,6 +223,33 @@ def test_buy_and_hold(hours, trades, series):
         assert row.beats_holding == (row.total_compounded_return > row.hold_return)
 
 
+def test_one_currency_for_all_pairs(spark, seconds, prints, trades):
+    # BBBEURQ is restated by the prices of AAAUSDQ; the third pair has no trades, the fourth no rate
+    pairs = spark.createDataFrame([("AAAUSDQ", "EURQ", "USDQ"), ("ZZZUSDQ", "EURQ", "USDQ"), ("BBBEURQ", "BBB", "EURQ"), ("CCCXXXQ", "CCC", "XXXQ")],
+                                  "symbol string, base_asset string, quote_asset string")
+    rates = sorted((p[1], p[5]) for p in prints if p[0] == "AAAUSDQ" and p[1] and p[5])
+    factors, ages = defaultdict(list), defaultdict(int)
+    for t in sorted(trades.collect(), key=lambda t: t.trade_date):
+        key, factor = (t.symbol, t.hour_of_day), t.growth_factor
+        if t.symbol == "BBBEURQ":
+            ends = (start_of(t), start_of(t) + timedelta(seconds=3599))
+            used = [max((r for r in rates if r[0] <= end), default=None) for end in ends]
+            if None in used:
+                continue
+            factor = (t.exit_price * used[1][1] / (t.entry_price * used[0][1])).quantize(PLACES, ROUND_HALF_UP)
+            ages[key] = max(ages[key], *(int((end - at).total_seconds()) for end, (at, _) in zip(ends, used, strict=True)))
+        factors[key].append(factor)
+    rows = currencies.common_currency_ranking(trades, seconds, pairs, "USDQ").collect()
+    assert {(r.symbol, r.hour_of_day): r.trading_days for r in rows} == {key: len(own) for key, own in factors.items()}
+    for r in rows:
+        assert close_to(r.total_compounded_return, float(math.prod(factors[r.symbol, r.hour_of_day])) - 1)
+        assert r.oldest_rate_seconds == ages[r.symbol, r.hour_of_day]
+    assert max(ages.values()) > 3600
+    ranked = sorted(rows, key=lambda r: (-r.total_compounded_return, r.symbol, r.hour_of_day))
+    assert [r.position for r in ranked] == [*range(1, len(rows) + 1)]
+    assert [r.symbol for r in currencies.symbols_without_rate(pairs, "USDQ").collect()] == ["CCCXXXQ"]
+
+
 @pytest.mark.parametrize("run", [open_positions.open_position_drawdown, open_positions.stop_loss_backtest])
 def test_a_total_loss_cannot_be_compounded(spark, run):
     start = datetime(2024, 1, 1, 5)

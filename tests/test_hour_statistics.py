@@ -25,3 +25,11 @@ def test_volume_profile(spark):
     summary = spark.sql("SELECT 's' symbol, 1 hour_of_day, CAST(0.5 AS DECIMAL(18, 4)) total_compounded_return")
     found = {tuple(r) for r in reports.volume_profile(bars, summary).collect()}
     assert found == {("s", 1, Decimal(3), 6, 0.75, Decimal("0.5")), ("s", 2, Decimal(1), None, 0.25, None), ("t", 1, None, None, None, None)}
+
+
+def test_equal_returns_over_many_partitions_have_no_ratio(spark):
+    rows = [("s", 1, Decimal("0.0123"))] * 600 + [("s", 2, Decimal("0.01")), ("s", 2, Decimal("0.03"))]
+    trades = spark.createDataFrame(rows, "symbol string, hour_of_day int, daily_return decimal(18,4)").repartition(9)
+    found = {r.hour_of_day: r for r in stats.risk_adjusted_ranking(trades).collect()}
+    assert (found[1].daily_return_deviation, found[1].sharpe_ratio, found[1].position) == (0, None, 2)
+    assert found[2].position == 1

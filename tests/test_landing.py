@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from barstats.functions.decimals import written_scale
+from barstats.functions.decimals import MOST_PLACES, written_scale
 from barstats.operators import bars
 from barstats.sources import landing
 from barstats.sources.feed import FEED_FILES, KLINE_ROWS
@@ -67,6 +67,7 @@ def test_decimal_and_trade_count_rules(spark):
     assert reasons(spark, [line(open=" 42013.5 ")]) == [None]
     assert reasons(spark, [line(volume="1.5e-05")]) == [None]
     assert reasons(spark, [line(volume="-1")]) == [None]
+    assert classify(spark, [line(volume="0e-2147483648")]).select(*landing.typed_columns()).first().volume == 0
     assert reasons(spark, [line(ignore="x7#junk")]) == ["bad_decimal"]
     assert reasons(spark, [line(high="1e40")]) == ["bad_decimal"]
     assert reasons(spark, [line(number_of_trades="12.0")]) == ["bad_trade_count"]
@@ -75,9 +76,10 @@ def test_decimal_and_trade_count_rules(spark):
 
 
 def test_written_scale(spark):
-    values = ["1.123456789", "1.000000000", "1e-9", "1.5e-05", "42013.5", "7", None, " 1.50\t", "\t2.5E-3 ", "3e2"]
+    values = ["1.123456789", "1.000000000", "1e-9", "1.5e-05", "42013.5", "7", None, " 1.50\t", "\t2.5E-3 ", "3e2",
+              "0e-2147483648", "0e-99999999999999999999", "0e99999999999999999999"]
     rows = spark.createDataFrame([(v,) for v in values], "t string").select(written_scale(F.col("t")).alias("s"))
-    assert [r.s for r in rows.collect()] == [9, 9, 9, 6, 1, 0, None, 2, 4, 0]
+    assert [r.s for r in rows.collect()] == [9, 9, 9, 6, 1, 0, None, 2, 4, 0, MOST_PLACES, MOST_PLACES, 0]
 
 
 def test_repeats_compare_as_numbers(spark):

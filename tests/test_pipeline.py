@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barstats.plans import jobs, pipeline
 from barstats.plans.build import FeedBuild
-from barstats.sources import tables
+from barstats.sources import feed, tables
 
 
 def _rows(df, columns=None):
@@ -60,6 +60,13 @@ def test_layer_names_are_trimmed_and_defaulted(spark, small_feed):
     assert spark.table("lab.strategy_by_hour").count() == published["strategy_by_hour"].row_count
 
 
+def test_tables_without_rows_are_reported(spark, tmp_path):
+    for name, schema in feed.SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = pipeline.publish_layer_tables(spark, str(tmp_path), "nothing").collect()
+    assert sorted(map(tuple, rows)) == [("nothing", "hourly_bars", 0), ("nothing", "strategy_by_hour", 0)]
+
+
 def test_build_stops_on_failed_error_rules(spark, small_feed):
     answers = pipeline.build_and_answer(spark, small_feed, f"raw.build_{uuid.uuid4().hex[:8]}")
     report = spark.table("marts.quality_report")

@@ -81,6 +81,9 @@ def test_second_bar_nulls_and_trade_counts(spark):
     ({"quote_asset_volume": D(40)}, "ratio_outside_range"),
     ({"quote_asset_volume": D(17)}, "ratio_outside_range"),
     ({"quote_asset_volume": D("24.00001")}, None),
+    # finer than ten decimals: the ratio is 10, within the price range
+    ({"volume": D("0.00000000015"), "quote_asset_volume": D("0.0000000015"), "taker_buy_base_asset_volume": D(0),
+      "taker_buy_quote_asset_volume": D(0), "low": D(10), "high": D(10)}, None),
     ({"quote_asset_volume": D(40), "low": None}, None),
     ({"quote_asset_volume": D(17), "high": None}, None),
     ({"volume": D(0), "taker_buy_base_asset_volume": D(0)}, None),
