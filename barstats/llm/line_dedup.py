@@ -14,10 +14,13 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barstats.llm.components import connected_components
 from barstats.llm.tables import by_size, stored
@@ -88,28 +91,34 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class LinkedLines:
-    """The lines of one bucket, their shingles end to end, and the groups that they form so far."""
+    """The lines of one bucket, the numbers of their shingles end to end, and the groups that they form so far."""
 
     def __init__(self, similarity: float):
         self.similarity = similarity
-        self.places: dict[int, int] = {}
         self.lines: list[int] = []
         self.shingles, self.ends, self.groups = np.zeros(1024, np.int32), np.zeros(17, np.int64), np.zeros(16, np.int64)
 
-    def links(self, line: int, hashes: np.ndarray, held: bool) -> list[tuple[int, int]]:
-        """One link to each group that has a similar line; a held line joins them into one group."""
-        n, places = len(self.lines), self.places
-        own = np.array([places.setdefault(h, len(places)) for h in set(hashes.tolist())])
+    def held_shingles(self) -> np.ndarray:
+        return self.shingles[: self.ends[len(self.lines)]]
+
+    def links(self, line: int, own: np.ndarray, held: bool, marks: np.ndarray) -> list[tuple[int, int]]:
+        """One link to each group that has a similar line; a held line joins them into one group.
+
+        own: the numbers of the line's shingles; marks: a zero for every number, as it is again afterwards.
+        """
+        n = len(self.lines)
+        places = np.arange(1, len(own) + 1, dtype=np.int32)
+        marks[own] = places
+        own = own[marks[own] == places]  # a repeated shingle counts once
         found = np.zeros(0, np.int64)
         if n:
             # how many shingles each earlier line shares with this one
-            shared = np.zeros(len(places), np.int32)
-            shared[own] = 1
-            shared = np.add.reduceat(shared[self.shingles[: self.ends[n]]], self.ends[:n])
+            shared = np.add.reduceat(marks[self.held_shingles()] > 0, self.ends[:n], dtype=np.int32)
             together = np.diff(self.ends[: n + 1]) + len(own) - shared
             similar = shared >= self.similarity * together
             if similar.any():
                 found = np.unique(self.groups[:n][similar])
+        marks[own] = 0
         if held:
             if n == len(self.groups):
                 self.ends, self.groups = np.resize(self.ends, 2 * n + 1), np.resize(self.groups, 2 * n)
@@ -123,44 +132,48 @@ class LinkedLines:
         return [(line, self.lines[group]) for group in found]
 
 
-def _split(with_lines: bool):
-    """Places of all lines that are not blank; with_lines: also their hashes and the lines."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def first_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
+    """`doc_id` and `position` of every line that is not blank and does not nearly equal an earlier one.
+
+    Lines are compared without the white space around them.  Null and empty texts have no lines.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", BATCH_CHARS):
-            rows, positions, lines = [], [], []
+            ids, positions, lines = [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for position, line in enumerate((text or "").split("\n")):
                     if line := line.strip():
-                        rows.append(row)
+                        ids.append(row)
                         positions.append(position)
-                        if with_lines:
-                            lines.append(line)
-            found = {"doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())), "position": pa.array(positions, pa.int32())}
-            if with_lines:
-                found |= {"key": pa.array([xxhash.xxh3_128_digest(x.encode()) for x in lines], pa.binary()), "line": pa.array(lines, pa.string())}
-            yield pa.RecordBatch.from_pydict(found)
-
-    return split
-
-
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int = HELD_LINES) -> DataFrame:
-    """`doc_id` and `position` of every line that nearly equals an earlier one.
+                        lines.append(line)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(ids, pa.int64())), "position": pa.array(positions, pa.int32()),
+                "key": pa.array([xxhash.xxh3_128_digest(x.encode()) for x in lines], pa.binary()),
+                "line": pa.array(lines, pa.string())})
 
-    Lines are compared without the white space around them.  Null and empty texts have no lines.
-    """
     kind = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", "text")
-    lines = texts.mapInArrow(_split(with_lines=True), f"doc_id {kind}, position int, key binary, line string")
+    lines = docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, position int, key binary, line string")
     # the stored numbers stand for the keys from here on, as they take less room in shuffles
     distinct = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.first("line").alias("line"))
                       .select(F.monotonically_increasing_id().alias("number"), "at", "line"), "distinct_lines")
     groups = connected_components(_links(distinct.select("number", "line"), similarity, held_lines))
     firsts = (distinct.select("number", "at").join(groups.withColumnRenamed("node", "number"), "number", "left")
               .groupBy(F.coalesce("component", "number").alias("component")).agg(F.min("at").alias("at")))
-    # null ids match each other: a null sorts first, so such a line is the first of its group
-    return texts.mapInArrow(_split(with_lines=False), f"doc_id {kind}, position int").join(
-        firsts.select(F.col("at.doc_id").alias("first_id"), F.col("at.position").alias("first_position")),
-        F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("position") == F.col("first_position")), "left_anti")
+    return firsts.select("at.doc_id", "at.position")
+
+
+@pandas_udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]))
+def _left(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
+    """The texts with their blank lines and those at the kept positions, and how many lines went."""
+    found = []
+    for text, positions in zip(texts, kept, strict=True):
+        if text is None:
+            found.append((None, 0))
+            continue
+        lines, own = text.split("\n"), set() if positions is None else set(positions.tolist())
+        left = [line for k, line in enumerate(lines) if k in own or not line.strip()]
+        found.append(("\n".join(left), len(lines) - len(left)))
+    return pd.DataFrame(found, columns=["text", "removed"])
 
 
 def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame:
@@ -190,15 +203,21 @@ def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame
                 .select("band", "part", (F.col("own") == F.col("part")).alias("held"), "number", "line"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, bucket = None, LinkedLines(similarity)
+        now, bucket, distinct = None, LinkedLines(similarity), np.zeros(0, np.uint64)
         for batch in by_size(batches, "line", BATCH_CHARS):
             links = []
             hashes, counts = shingle_hashes(batch.column("line").to_pylist())
+            # number the shingles of the batch, and anew those of a bucket that goes on in it
+            earlier = bucket.held_shingles()
+            numbers, distinct = pd.factorize(np.concatenate([distinct[earlier], hashes]))
+            numbers = numbers.astype(np.int32)
+            earlier[:] = numbers[: len(earlier)]
+            marks = np.zeros(len(distinct), np.int32)
             columns = (batch.column(c).to_pylist() for c in ("band", "part", "held", "number"))
-            for band, part, held, number, own in zip(*columns, np.split(hashes, np.cumsum(counts)[:-1]), strict=True):
+            for band, part, held, number, own in zip(*columns, np.split(numbers[len(earlier) :], np.cumsum(counts)[:-1]), strict=True):
                 if (band, part) != now:
                     now, bucket = (band, part), LinkedLines(similarity)
-                links += bucket.links(number, own, held)
+                links += bucket.links(number, own, held, marks)
             ends = np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_pydict({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -214,13 +233,10 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     null.  Rows that repeat a `doc_id`, null included, are treated as one text: the lines at one position stay in
     all of them or in none.
     """
-    dropped = (repeated_lines(docs, similarity).groupBy("doc_id")
-               .agg(F.collect_set("position").alias("_dropped")))
-    joined = docs.drop("n_lines_removed").join(dropped.withColumnRenamed("doc_id", "_doc_id"),
-                                               F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_dropped", k)), "\n")
-    cleaned = (joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
-               .withColumn("n_lines_removed", F.coalesce(F.size("_dropped"), F.lit(0))).drop("_dropped"))
+    kept = first_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("position").alias("_kept"))
+    # null ids match each other: a null sorts first, so such a line is the first of its group
+    joined = docs.drop("n_lines_removed").join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").withColumn("_left", _left("text", "_kept"))
+    cleaned = joined.withColumn("text", F.col("_left.text")).withColumn("n_lines_removed", F.col("_left.removed"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
     return cleaned.select(*(c for c in docs.columns if c != "n_lines_removed"), "n_lines_removed")
