@@ -26,6 +26,8 @@ from barstats.llm.tables import stored
 #: Vectors in one top-level node, and the most pivots of a label; both bound memory and do not change the links.
 NODE_SIZE = 4_096
 MOST_PIVOTS = 256
+#: Vectors that a task compares with the pivots at once.
+PLACED_VECTORS = 8_192
 #: Rounding allowed for when a bound decides without comparing members.
 SLACK = 1e-9
 
@@ -165,31 +167,35 @@ def linked_vectors(vectors: DataFrame, cosine: float, node_size: int = NODE_SIZE
 
 def _top_nodes(ready: DataFrame, node_size: int) -> tuple[DataFrame, DataFrame]:
     """The nodes with their pivot and reach, and every vector with its node."""
+    kind = dict(ready.dtypes)["label"]
     sizes = ready.groupBy("label").agg(F.count("*").alias("n"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("vec_id"), "vec_id"))
-    pivots = (ready.withColumn("place", place).filter(F.col("place") <= MOST_PIVOTS).join(sizes, "label")
-              .filter(F.col("place") <= F.ceil(F.col("n") / node_size)).groupBy("label")
-              .agg(F.array_sort(F.collect_list(F.struct("place", "vector"))).getField("vector").alias("pivots")))
+    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("vec_id"), "vec_id")) - 1
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, away, pivot = [], [], []
-            vectors, options = batch.column("vector"), batch.column("pivots")
-            for k in range(batch.num_rows):
-                own = unit_rows(options[k].values)
-                gap = distances(unit_rows(vectors.slice(k, 1)), own)[0]
-                chosen.append(int(gap.argmin()))
-                away.append(float(gap.min()))
-                pivot.append(own[chosen[-1]])
-            yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id"), "label": batch.column("label"), "vector": vectors,
-                "place": pa.array(chosen, pa.int32()), "away": pa.array(away, pa.float64()),
-                "pivot": pa.array(pivot, pa.list_(pa.float64()))})
-
-    fields = f"vec_id long, label {dict(ready.dtypes)['label']}, vector array<double>, place int, away double, pivot array<double>"
-    placed = stored(ready.join(pivots, "label").mapInArrow(nearest, fields), "placed_vectors")
+            vectors = [unit_rows(batch.column("vector").slice(k, 1))[0] for k in range(batch.num_rows)]
+            yield batch.set_column(2, "vector", pa.array(vectors, pa.list_(pa.float64())))
+
+    pivots = stored(ready.withColumn("place", order).filter(F.col("place") < MOST_PIVOTS).join(sizes, "label")
+                    .filter(F.col("place") < F.ceil(F.col("n") / node_size)).select("label", "place", "vector")
+                    .mapInArrow(unit, f"label {kind}, place int, vector array<double>"), "pivots")
+    # each part of a label's vectors gets the label's pivots once
+    parts = F.ceil(F.col("n") / PLACED_VECTORS).cast("int")
+    vectors = ready.join(sizes, "label").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), parts).cast("int"))
+    sent = pivots.join(sizes, "label").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def nearest(own: pa.Table, pivots: pa.Table) -> pa.Table:
+        own, pivots = own.combine_chunks(), pivots.combine_chunks().sort_by("place")
+        gaps = distances(unit_rows(own.column("vector").combine_chunks()), unit_rows(pivots.column("vector").combine_chunks()))
+        return own.select(["label", "vec_id", "vector"]).append_column(
+            "place", pa.array(gaps.argmin(axis=1), pa.int32())).append_column("away", pa.array(gaps.min(axis=1)))
+
+    placed = stored(vectors.select("label", "part", "vec_id", "vector").groupBy("label", "part")
+                    .cogroup(sent.select("label", "part", "place", "vector").groupBy("label", "part"))
+                    .applyInArrow(nearest, f"label {kind}, vec_id long, vector array<double>, place int, away double"), "placed_vectors")
     parts = placed.groupBy("label", "place").agg(F.ceil(F.count("*") / node_size).alias("parts"))
     dealt = placed.join(parts, ["label", "place"]).withColumn(
         "node", F.struct("place", F.pmod(F.xxhash64("vec_id"), "parts").alias("part")))
-    nodes = dealt.groupBy("label", "node").agg(F.max("away").alias("reach"), F.first("pivot").alias("pivot"))
+    nodes = (dealt.groupBy("label", "place", "node").agg(F.max("away").alias("reach"))
+             .join(pivots.withColumnRenamed("vector", "pivot"), ["label", "place"]).drop("place"))
     return nodes, dealt.select("label", "node", "vec_id", "vector")
