@@ -151,7 +151,8 @@ def fit_lines(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) ->
     kinds = dict(rows.dtypes)
     found = map_batches(sample, evidence, f"doc_id {kinds['doc_id']}, quality {kinds['quality']}, lines long, features binary",
                         "text").toPandas().sort_values("doc_id")
-    base = float(labelled.filter("quality in (0, 1)").agg(F.avg("quality")).first()[0] or 0.5)
+    share = labelled.filter("quality in (0, 1)").agg(F.avg("quality")).first()[0]
+    base = 0.5 if share is None else float(share)
     found = found[found.lines > 0]
     width = 3 * SHARES + 1
     if not len(found):
