@@ -3,6 +3,7 @@
 A token folder is a Parquet table with one row per shard.  Shards hold documents in ascending
 ``doc_id`` order; ``(part, shard)`` orders them.  Columns:
 
+* ``first_id``, ``last_id``  the shard's range of doc ids, which Spark compares before it reads a payload
 * ``payload``       raw ids of all the shard's documents, little-endian unsigned integers of ``width`` bytes
 * ``keys``          doc ids in payload order (little-endian 64-bit), for listing; null ids are ``NO_ID``
 * ``levels``        the minimal perfect hash: bit tables, one after another, with their sizes in ``level_bits``
@@ -31,7 +32,7 @@ SHARD_TOKENS = 1_000_000
 #: Words that a task keeps encoded between batches.
 KEPT_WORDS = 400_000
 NO_ID = np.iinfo(np.int64).min
-SHARD_SCHEMA = ("part int, shard int, n_documents int, n_tokens long, width int, payload binary, keys binary, "
+SHARD_SCHEMA = ("part int, shard int, first_id long, last_id long, n_documents int, n_tokens long, width int, payload binary, keys binary, "
                 "levels binary, level_bits array<int>, fingerprints binary, offsets binary, lengths binary")
 
 
@@ -92,7 +93,8 @@ def _shard(part: int, number: int, doc_ids: list[np.ndarray], ids: list[np.ndarr
     by_slot = np.empty(len(slots), np.int64)
     by_slot[slots] = np.arange(len(slots))
     return pa.RecordBatch.from_pylist([{
-        "part": part, "shard": number, "n_documents": len(doc_ids), "n_tokens": len(ids), "width": width,
+        "part": part, "shard": number, "first_id": int(doc_ids[0]), "last_id": int(doc_ids[-1]),
+        "n_documents": len(doc_ids), "n_tokens": len(ids), "width": width,
         "payload": ids.astype(f"<u{width}").tobytes(), "keys": doc_ids.astype("<i8").tobytes(),
         "levels": np.packbits(np.concatenate(index.levels)).tobytes(), "level_bits": [len(b) for b in index.levels],
         "fingerprints": (keys[by_slot] >> np.uint64(32)).astype("<u4").tobytes(),
@@ -101,7 +103,8 @@ def _shard(part: int, number: int, doc_ids: list[np.ndarray], ids: list[np.ndarr
 
 
 _ARROW_SCHEMA = pa.schema([
-    ("part", pa.int32()), ("shard", pa.int32()), ("n_documents", pa.int32()), ("n_tokens", pa.int64()),
+    ("part", pa.int32()), ("shard", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()),
+    ("n_documents", pa.int32()), ("n_tokens", pa.int64()),
     ("width", pa.int32()), ("payload", pa.binary()), ("keys", pa.binary()), ("levels", pa.binary()),
     ("level_bits", pa.list_(pa.int32())), ("fingerprints", pa.binary()), ("offsets", pa.binary()), ("lengths", pa.binary())])
 
@@ -184,6 +187,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SHARD_SCHEMA).parquet(path)
 
 
+def document_ids(shards: DataFrame, doc_id: int) -> np.ndarray | None:
+    """The token ids of one document of a token folder, of its first row if the id repeats; None if it is not there.
+
+    Only shards whose range holds the id are read: one, or several when copies of the id fill more.
+    """
+    holding = shards.filter((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id)).orderBy("part", "shard")
+    found = (Shard(row.asDict()).get(doc_id) for row in holding.toLocalIterator())
+    return next((ids for ids in found if ids is not None), None)
+
+
 def shard_starts(shards: DataFrame) -> DataFrame:
     """For each shard the count of ids in all shards before it; one small row per shard is ordered."""
     return shards.select("part", "shard", F.expr(

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, repeats, simhash, token_files
+from barstats.llm import bpe, languages, line_dedup, line_quality, mixing, queries, repeats, simhash, token_files
 from barstats.llm.ngrams import ngram_counts
 from barstats.llm.words import distinct_words
 from barstats.sources.tables import new_work_dir
@@ -52,6 +55,13 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
+@pytest.fixture(scope="module")
+def folder(spark, docs) -> str:
+    path = new_work_dir(spark, "test_documents")
+    docs.write.parquet(f"{path}/documents.parquet")
+    return path
+
+
 @pytest.fixture(scope="module")
 def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
@@ -91,6 +101,42 @@ def test_token_files_find_every_document(spark, docs, rows, nothing, tokenizer_p
     assert token_files.read_token_files(spark, f"{path}_empty").isEmpty()
 
 
+def test_one_document_is_found_in_its_own_shard(spark, docs, rows, tokenizer_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path), new_work_dir(spark, "test_tokens")
+    merge_parts = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge_parts, "false")
+    try:
+        token_files.write_token_files(docs, path, tokenizer_path)
+    finally:
+        spark.conf.unset(merge_parts)
+    shards = token_files.read_token_files(spark, path)
+    assert shards.count() > 2
+    for doc_id, text, *_ in (rows[0], rows[len(rows) // 2], rows[-1]):
+        assert shards.filter((shards.first_id <= doc_id) & (shards.last_id >= doc_id)).count() == 1
+        assert token_files.document_ids(shards, doc_id).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    assert token_files.document_ids(shards, 10**9) is None
+
+
+def test_reported_places_and_checksums_of_token_files(spark, folder, rows, tokenizer_path):
+    tokenizer, start, expected = Tokenizer.from_file(tokenizer_path), 0, []
+    for doc_id, text, *_ in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, queries.token_file_documents(spark, folder).collect())) == expected
+
+
+def test_fingerprints_by_their_definition(spark, folder, rows):
+    def fingerprint(text):
+        words = re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()))
+        shingles = [b" ".join(words[k : k + 3]) for k in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x, 42) for x in shingles]
+        return f"{sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes)):016x}"
+
+    found = {r.doc_id: r.fingerprint for r in queries.simhash_groups(spark, folder).collect()}
+    assert found == {r[0]: fingerprint(r[1]) for r in rows}
+
+
 def test_repeated_ids_keep_their_own_entries():
     keys = token_files.shard_keys(np.array([5, 5, 5, 7]))
     assert sorted(token_files.PerfectHash.build(keys).slots(keys)) == [0, 1, 2, 3]
