@@ -57,6 +57,10 @@ class FeedBuild:
     def scenarios(self) -> DataFrame:
         return self.table("strategy_scenarios")
 
+    @cached_property
+    def classified(self) -> DataFrame:
+        return landing.classify_lines(self.lines, self.files)
+
     @cached_property
     def landed(self) -> DataFrame:
         if "landed" in self.overrides:

@@ -59,6 +59,18 @@ def quarantine(build: FeedBuild, layer: str = RAW_LAYER, name: str = REJECTED_TA
     return tables.publish_table(build.rejected, layer, name)
 
 
+def land_lines(classified: DataFrame, layer: str, name: str, rejected_name: str) -> tuple[DataFrame, DataFrame]:
+    """Full refresh of the landed table and its quarantine from classified lines, whose text is parsed once.
+
+    The landed table comes last, so once it has rows both are complete.
+    """
+    lines = tables.stored(landing.classified_once(classified), "classified_lines")
+    rejected = lines.filter("reason is not null").drop("landed")
+    quarantined = tables.publish_table(rejected, layer, rejected_name)
+    landed = lines.filter("reason is null").select("landed.*")
+    return tables.publish_table(landed, layer, name, partition_by=("month",)), quarantined
+
+
 def loaded_counts(landed: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row: landed and rejected line counts, from one pass over both tables."""
     tagged = landed.select(F.lit(1).alias("landed"), F.lit(0).alias("rejected")) \
@@ -69,10 +81,7 @@ def loaded_counts(landed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def land_kline_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Land every line (full refresh), quarantine rejected lines; return the landed table."""
-    build = FeedBuild(spark, feed_dir)
-    landed = land(build)
-    quarantine(build)
-    return landed
+    return land_lines(FeedBuild(spark, feed_dir).classified, RAW_LAYER, LANDED_TABLE, REJECTED_TABLE)[0]
 
 
 def rejected_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -80,8 +89,7 @@ def rejected_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def loaded_row_count(spark: SparkSession, feed_dir: str) -> DataFrame:
-    build = FeedBuild(spark, feed_dir)
-    return loaded_counts(land(build), quarantine(build))
+    return loaded_counts(*land_lines(FeedBuild(spark, feed_dir).classified, RAW_LAYER, LANDED_TABLE, REJECTED_TABLE))
 
 
 def target_has_rows(spark: SparkSession, layer: str, name: str) -> bool:
@@ -92,8 +100,7 @@ def land_into_empty(build: FeedBuild, layer: str, name: str) -> DataFrame:
     """Land only when the target is missing or empty; otherwise return it untouched."""
     if target_has_rows(build.spark, layer, name):
         return tables.read_table(build.spark, layer, name)
-    quarantine(build, layer, f"{name}_rejected")
-    return land(build, layer, name)
+    return land_lines(build.classified, layer, name, f"{name}_rejected")[0]
 
 
 def land_if_empty(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
@@ -285,9 +292,7 @@ def land_csv_files(spark: SparkSession, folder: str, files: DataFrame, target: s
     text = csv_files.stored_text(spark, folder)
     headers = tables.stored(csv_files.first_lines(text), "csv_headers")
     tables.publish_table(landing.check_file_headers(headers), layer, f"{name}_headers")
-    landed, rejected = landing.land_classified(csv_files.classified_lines(text, headers, files))
-    quarantined = tables.publish_table(rejected, layer, f"{name}_rejected")
-    stored = tables.publish_table(landed, layer, name, partition_by=("month",))
+    stored, quarantined = land_lines(csv_files.classified_lines(text, headers, files), layer, name, f"{name}_rejected")
     tables.publish_table(loaded_counts(stored, quarantined), layer, f"{name}_counts")
     return stored
 

@@ -93,6 +93,15 @@ def land_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, rejected
 
 
+def classified_once(classified: DataFrame) -> DataFrame:
+    """Every line as text with its `reason` and, if it lands, its typed columns as `landed`.
+
+    Stored, this table gives both the landed rows and the rejected lines without parsing the text again.
+    """
+    return classified.select("symbol", "source_file", "open_time", "reason",
+                             F.when(F.col("reason").isNull(), F.struct(*typed_columns())).alias("landed"))
+
+
 def typed_columns() -> list[Column]:
     """Projection from the text fields to the landed schema, for lines that passed every rule.
 
