@@ -19,8 +19,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from barstats.llm.components import connected_components
 from barstats.llm.tables import by_size, stored
@@ -32,10 +30,12 @@ BANDS, BAND_VALUES = 12, 4
 BINS = BANDS * BAND_VALUES
 #: Lines held in memory from one bucket; a larger bucket is dealt over several tasks.
 HELD_LINES = 4_000
-BATCH_CHARS = 500_000
+BATCH_CHARS = 250_000
 #: Characters hashed at once at most.
-TABLE_CHARS = 2_000_000
+TABLE_CHARS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
+#: A line of white space only, in the sense of Python's `str.strip`.
+BLANK_LINE = r"\A[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]*\z"
 
 
 @cache
@@ -162,20 +162,6 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int
     return firsts.select("at.doc_id", "at.position")
 
 
-@pandas_udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]))
-def _left(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
-    """The texts with their blank lines and those at the kept positions, and how many lines went."""
-    found = []
-    for text, positions in zip(texts, kept, strict=True):
-        if text is None:
-            found.append((None, 0))
-            continue
-        lines, own = text.split("\n"), set() if positions is None else set(positions.tolist())
-        left = [line for k, line in enumerate(lines) if k in own or not line.strip()]
-        found.append(("\n".join(left), len(lines) - len(left)))
-    return pd.DataFrame(found, columns=["text", "removed"])
-
-
 def _links(distinct: DataFrame, similarity: float, held_lines: int) -> DataFrame:
     """Links `a`, `b` between numbers of similar lines that connect all that share a band."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +221,15 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     kept = first_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("position").alias("_kept"))
     # null ids match each other: a null sorts first, so such a line is the first of its group
-    joined = docs.drop("n_lines_removed").join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").withColumn("_left", _left("text", "_kept"))
-    cleaned = joined.withColumn("text", F.col("_left.text")).withColumn("n_lines_removed", F.col("_left.removed"))
+    joined = docs.drop("n_lines_removed").join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
+    # positions are put in order and looked up, so the time for a text grows with its lines and not their square
+    lines = joined.withColumn("_lines", F.split("text", "\n"))
+    blank = F.transform("_lines", lambda line, k: F.when(line.rlike(BLANK_LINE), k))
+    stay = lines.withColumn("_stay", F.array_sort(F.array_union(F.array_compact(blank), F.coalesce("_kept", F.array().cast("array<int>")))))
+    stay = stay.withColumn("_stay", F.filter("_stay", lambda k: k < F.size("_lines")))
+    cleaned = (stay.withColumn("text", F.array_join(F.transform("_stay", lambda k: F.get("_lines", k)), "\n"))
+               .withColumn("n_lines_removed", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines") - F.size("_stay")))
+               .drop("_kept", "_lines", "_stay"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
     return cleaned.select(*(c for c in docs.columns if c != "n_lines_removed"), "n_lines_removed")
