@@ -18,7 +18,6 @@ from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barstats.llm.bpe import encode_words, gather, packed, piece_table, unpacked
 from barstats.llm.tables import by_size, stored, stored_by_key
-from barstats.llm.words import distinct_words
+from barstats.llm.words import distinct_words, numbered
 
 #: Text of the documents that share a table of links.
 BLOCK_BYTES = 4_000_000
@@ -127,8 +126,9 @@ def _a_words(path: str) -> WordIds:
 def _b_words(path: str) -> WordIds:
     model, values = load_pieces(path), piece_bytes(path)
     lengths = np.array([len(x) for x in values])
-    # the model puts a blank before every text, which here is the word's own first one
-    return WordIds(lambda words: model.encode([w[1:] for w in words], num_threads=1),
+    blank = [model.piece_to_id(BLANK_PIECE)]
+    # the model puts a blank before every text but an empty one, which here is the word's own first one
+    return WordIds(lambda words: [ids or blank for ids in model.encode([w[1:] for w in words], num_threads=1)],
                    (np.frombuffer(b"".join(values), np.uint8), np.cumsum(lengths) - lengths, lengths))
 
 
@@ -151,10 +151,8 @@ class Aligned:
         words, numbers, per_part = distinct_words(parts)
         a, self.n_a, right_a = a_words.sequence(words, numbers, per_part)
         split = [_BLANK_WORD.findall(p) for p in parts]
-        every = np.empty(sum(map(len, split)), object)
-        every[:] = [w for own in split for w in own]
-        numbers, words = pd.factorize(every)
-        b, self.n_b, right_b = b_words.sequence(list(words), numbers, np.array([len(own) for own in split], np.int64))
+        numbers, words = numbered(chain.from_iterable(split))
+        b, self.n_b, right_b = b_words.sequence(words, numbers, np.array([len(own) for own in split], np.int64))
         self.usable = right_a & right_b
         self.a, self.b = _kept(a, self.n_a, self.usable), _kept(b, self.n_b, self.usable)
         self.n_a, self.n_b = self.n_a * self.usable, self.n_b * self.usable

@@ -12,6 +12,7 @@ characters, which lets a whole batch of texts be split with array operations.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from itertools import pairwise
 
@@ -88,6 +89,13 @@ def pieces(text: str) -> list[str]:
     return [text[a:b] for a, b in pairwise([*cuts, len(text)])]
 
 
+def numbered(values: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+    """Each value's number among the distinct values, and these in order; zero characters count like any others."""
+    known: dict[str, int] = {}
+    numbers = [known.setdefault(value, len(known)) for value in values]
+    return np.array(numbers, np.int64), list(known)
+
+
 def distinct_words(texts: list[str], whole: tuple[str, ...] = ()) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, the number of the word at each position, and the count of words of each text.
 
@@ -122,7 +130,6 @@ def distinct_words(texts: list[str], whole: tuple[str, ...] = ()) -> tuple[list[
         where[numbers[::-1]] = np.arange(len(numbers))[::-1]
         words = [joined[a:b] for a, b in zip(starts[where].tolist(), stops[where].tolist(), strict=True)]
     else:
-        numbers, words = pd.factorize(np.array([joined[a:b] for a, b in zip(starts, stops, strict=True)], object))
-        words = list(words)
+        numbers, words = numbered(joined[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True))
     per_text = np.diff(np.searchsorted(starts, np.append(0, ends)))
     return words, numbers.astype(np.int64), per_text

@@ -192,6 +192,15 @@ def test_alignment_equals_comparing_every_token(docs, texts, monkeypatch, block_
     assert {(row.a, row.b): row.n for row in pairs.collect()} == {pair: n for pair, n in counts.items() if twin[pair[0]] != pair[1]}
 
 
+def test_alignment_of_last_blanks_and_zero_characters(spark):
+    a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    texts = ["one blank ", "two  ", " ", "a\0b a\0c a", "\n "]
+    found = alignment.align_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), a_path, b_path)[0]
+    expected = plain_alignment(texts, a_path, b_path)[0]
+    assert [tuple(row) for row in found.orderBy("doc_id").collect()] == [(k, *row) for k, row in enumerate(expected)]
+    assert all(n_a for n_a, *_ in expected)
+
+
 def test_parts_of_a_long_text_are_tokenized_alike(texts):
     a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     assert "".join(alignment.text_parts(texts[-1])) == f" {texts[-1]}"
