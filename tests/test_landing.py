@@ -7,9 +7,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from barstats.functions.decimals import MOST_PLACES, written_scale
+from barstats.functions.decimals import MOST_PLACES, most_places, written_scale
 from barstats.operators import bars
-from barstats.sources import landing
+from barstats.sources import feed, landing
 from barstats.sources.feed import FEED_FILES, KLINE_ROWS
 
 GOOD = ["2024-01-02 03:00:00", "42013.50000000", "42020.00000000", "42000.00000000", "42010.00000000",
@@ -82,6 +82,27 @@ def test_written_scale(spark):
     assert [r.s for r in rows.collect()] == [9, 9, 9, 6, 1, 0, None, 2, 4, 0, MOST_PLACES, MOST_PLACES, 0]
 
 
+def test_most_places_of_several_numbers(spark):
+    rows = [("1.50", "7"), ("1.5e-05", "7.25"), (None, "1.5"), (None, None), (" 1.125 ", "2"), ("3.", "12")]
+    found = spark.createDataFrame(rows, "a string, b string").select(most_places([F.col("a"), F.col("b")]).alias("p"))
+    assert [r.p for r in found.collect()] == [2, 6, 1, None, 3, 0]
+
+
+def test_a_line_break_within_a_number_is_never_overlooked(spark):
+    assert reasons(spark, [line(open="1\n2"), line(open="1\n2", high=None), line(open="1\n", high="")]) == ["bad_decimal"] * 3
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(spark, small_feed):
+    lines = landing.classify_lines(feed.kline_rows(spark, small_feed), feed.feed_files(spark, small_feed))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        stages = landing.classified_once(lines)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())]
+    assert max(sizes) <= 8000  # the JVM only interprets longer methods
+
+
 def test_repeats_compare_as_numbers(spark):
     lines = [line(), line(open="42013.5", high="42020", low="42000", close="42010", volume="1.5"),
              line(ignore="1", quote_asset_volume="1")]
