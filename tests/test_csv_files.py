@@ -12,7 +12,7 @@ import pytest
 
 from barstats.operators import bars, reports, strategy
 from barstats.plans import pipeline
-from barstats.sources import tables
+from barstats.sources import csv_files, tables
 from barstats.sources.landing import EXPECTED_HEADER
 from barstats.streaming.answers import live_answers
 
@@ -83,6 +83,21 @@ def test_files_read_in_parts_keep_their_first_line(spark, landed):
     assert [(r.symbol, r.reason) for r in rejected] == [(None, "bad_header")] * 3000
 
 
+def test_lines_are_not_shuffled_to_find_their_file(spark, tmp_path):
+    write(tmp_path, "a.csv", f"{EXPECTED_HEADER}\n{line('2024-01-01 05:00:00')}\n")
+    text = csv_files.stored_text(spark, str(tmp_path))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")  # below the estimate for a join of both small tables
+    try:
+        lines = csv_files.classified_lines(text, tables.stored(csv_files.first_lines(text), "csv_headers"), tables.stored(manifest(spark, ["a.csv"]), "manifest"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_filled_table_of_an_earlier_session_stays(spark, tmp_path):
     write(tmp_path, "a.csv", f"{EXPECTED_HEADER}\n{line('2024-01-01 05:00:00')}\n")
     files, name = manifest(spark, ["a.csv"]), f"csv_{uuid.uuid4().hex[:8]}"
