@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barstats.llm.tables import by_size, map_batches, stored_by_key
+from barstats.llm.tables import by_size, limit_batches, map_batches, stored_by_key
 from barstats.llm.words import PIECE_CHARS, distinct_words, pieces
 
 #: Text of the documents that share a word table; a longer document has its own.
@@ -150,12 +150,12 @@ def numbered_words(texts: list[str], whole: tuple[str, ...]) -> tuple[list[str],
     sequences, counts = [], []
     for part in _batched(parts):
         words, numbers, per_part = distinct_words(part, whole)
-        own = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
+        own = np.array([known.setdefault(w, len(known)) for w in words], np.int32)
         sequences.append(own[numbers])
         counts.append(per_part)
     sequence = np.concatenate(sequences)
     by_count = np.argsort(-np.bincount(sequence, minlength=len(known)), kind="stable")
-    rank = np.empty(len(known), np.int64)
+    rank = np.empty(len(known), np.int32)
     rank[by_count] = np.arange(len(known))
     words = list(known)
     ends = np.append(0, np.cumsum(np.concatenate(counts)))[np.append(0, np.cumsum(n_parts))]
@@ -223,6 +223,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, block_bytes: int = BL
     A null text is an empty one and gives no ids.  Repeated rows each keep their own result, and a
     null `doc_id` is carried like any other.  Other columns of `docs` are not read.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     blocks = stored_by_key(word_blocks(texts, tokenizer_path, block_bytes), "block", "word_blocks")
     found = encoded_words(blocks, tokenizer_path).groupBy("block").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstats.llm.ngrams import FEATURES, ngram_counts
-from barstats.llm.tables import map_batches
+from barstats.llm.tables import limit_batches, map_batches
 
 UNKNOWN = "und"
 #: Texts of each language that its centres are fitted on; document frequencies cover all labelled texts.
@@ -91,6 +91,7 @@ def cluster(vectors: np.ndarray, clusters: int = CLUSTERS) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, fitted_texts: int = FITTED_TEXTS) -> LanguageModel:
     """Learn from the columns `doc_id`, `text` and `lang`; rows with a null text or lang, or no letter, teach nothing."""
+    limit_batches(labelled.sparkSession)
     rows = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +181,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only `text` is looked at.  A text that is null or has no letter is `und`, scores 0 and is rejected.
     Columns of `docs` with one of the three names are replaced.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")

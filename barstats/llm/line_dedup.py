@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barstats.llm.components import connected_components
-from barstats.llm.tables import by_size, stored
+from barstats.llm.tables import by_size, limit_batches, stored
 
 SHINGLE = 9
 SIMILARITY = 0.8
@@ -152,6 +152,7 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY, held_lines: int
                 "line": pa.array(lines, pa.string())})
 
     kind = dict(docs.dtypes)["doc_id"]
+    limit_batches(docs.sparkSession)
     lines = docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, position int, key binary, line string")
     # the stored numbers stand for the keys from here on, as they take less room in shuffles
     distinct = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.first("line").alias("line"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barstats.llm.ngrams import FEATURES, ngram_counts
-from barstats.llm.tables import stored
+from barstats.llm.tables import limit_batches, stored
 
 #: The fit ends when every domain is this close to its target, as a share of it, or after so many steps.
 TOLERANCE, MOST_STEPS = 1e-3, 60
@@ -138,6 +138,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None =
     most likely domains.  Without any labelled text every rate is 1.  Columns of `docs` with one of the
     four names are replaced.
     """
+    limit_batches(docs.sparkSession)
     model = fit_domains(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

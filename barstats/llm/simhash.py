@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barstats.llm.components import connected_components
-from barstats.llm.tables import map_batches, stored
+from barstats.llm.tables import limit_batches, map_batches, stored
 
 SEED = 42
 #: Shingles whose bits are counted at once.
@@ -53,6 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, kept: tuple[str, ...]
                                            "fingerprint": np.array(found, np.uint64).view(np.int64),
                                            **{c: batch.column(c) for c in kept}})
 
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text"), *kept)
     return map_batches(rows, hashed, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *kept)), "text")
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,3 +49,15 @@ def test_mixing_keeps_every_document(spark):
     mixed = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")), {"xx": 0.5, "yy": 0.5}, least_rate=1.0).toPandas()
     totals = (np.stack(mixed.memberships) * (mixed.n_tokens * mixed.rate).to_numpy()[:, None]).sum(axis=0)
     assert mixed.rate.min() >= 1 and np.allclose(totals / totals.sum(), 0.5, atol=0.01)
+
+
+def test_python_tasks_get_a_few_megabytes_at_once(spark):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('ab ', 4000) as text")
+    encoded = corpus_pipeline.token_ids(spark, docs, "")
+
+    def batch_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": [batch.nbytes]})
+
+    assert max(r.held for r in docs.mapInArrow(batch_bytes, "held long").collect()) < 10_000_000
+    assert encoded.count() == 3000
