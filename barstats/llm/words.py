@@ -42,8 +42,8 @@ def character_classes() -> np.ndarray:
 
 
 @cache
-def _powers(base: np.uint64) -> np.ndarray:
-    powers = np.full(2 * PIECE_CHARS, base, np.uint64)
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
@@ -123,8 +123,10 @@ def distinct_words(texts: list[str], whole: tuple[str, ...] = ()) -> tuple[list[
     stops = np.append(starts[1:], len(codes))
     if len(codes) <= 2 * PIECE_CHARS:
         # one polynomial over all characters gives every word's hash as a scaled difference
-        sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * _powers(_BASE)[: len(codes)], dtype=np.uint64))
-        keys = (sums[stops] - sums[starts]) * _powers(_BASE_INVERSE)[starts]
+        # two lengths only, as both stay in memory; most batches need the shorter one
+        count = PIECE_CHARS // 2 if len(codes) <= PIECE_CHARS // 2 else 2 * PIECE_CHARS
+        sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * _powers(_BASE, count)[: len(codes)], dtype=np.uint64))
+        keys = (sums[stops] - sums[starts]) * _powers(_BASE_INVERSE, count)[starts]
         numbers, found = pd.factorize(keys)
         where = np.empty(len(found), np.int64)
         where[numbers[::-1]] = np.arange(len(numbers))[::-1]
